@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -45,17 +46,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that need durable intermediate state (stream checkpoints, staged
-    table writes) put it here.  It must be set by whoever runs the job; on a
-    cluster it is a shared file system, never a machine-local folder.
+    Jobs that need durable intermediate output (stream checkpoints, staged
+    writes, state versions) put it here.  On a cluster it must name a shared
+    file system.  Only when the session names none (a local session, as in
+    tests) is a private scratch folder taken and registered instead.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if value.startswith("file:"):
-        value = value[len("file:"):]
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="seedledger-"))
+        value = sc.getCheckpointDir()
     return value
 
 

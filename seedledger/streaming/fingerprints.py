@@ -1,0 +1,129 @@
+"""Keeping the fingerprint state current from a stream of probe results.
+
+Probes arrive in any order and batching, some late, some twice.  State is
+kept per source in Spark's checkpointed state store
+(``applyInPandasWithState``): the latest ok probe by (checked_at, probe_id)
+and the fingerprint it carries.  A probe older than the stored one is
+ignored, so the state after the stream is drained is the latest ok probe
+per source whatever the arrival order, and a restart resumes from the
+checkpoint without reprocessing committed files.
+
+Each batch appends two kinds of rows to the output: one ``status`` row per
+probe as it is classified (new, unchanged, changed or error against the
+stored fingerprint), and one ``state`` row per source whose state moved.
+``final_state`` reduces the ``state`` rows with the stored table.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..functions.normalise import iso_utc
+from ..operators.changes import STATE_COLUMNS, probe_fingerprint
+from ..sources.tables import read_stream
+
+OUTPUT_SCHEMA = ("kind string, source string, probe_id long, checked_at timestamp, status string, "
+                 "prev_fp string, new_fp string, url string, method string")
+STATE_SCHEMA = "checked_at timestamp, probe_id long, url string, method string, fingerprint string"
+
+
+def _newer(a: tuple, b: tuple | None) -> bool:
+    return b is None or a > b
+
+
+def _classify(ok: bool, prev: str | None, new: str | None) -> str:
+    if not ok:
+        return "error"
+    if prev is None or prev == "":
+        return "new"
+    return "unchanged" if new == prev else "changed"
+
+
+def update_source(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one source's probes of a micro-batch into its state.
+
+    Within the batch probes are taken in (checked_at, probe_id) order; a
+    probe not newer than the stored ok probe is ignored, as is a probe id
+    seen earlier in the batch.
+    """
+    (source,) = key
+    if state.exists:
+        at, pid, url, method, fp = state.get
+        stored = (pd.Timestamp(at), int(pid))
+        current = {"url": url, "method": method, "fingerprint": fp}
+    else:
+        stored, current = None, None
+    frame = pd.concat(list(batches), ignore_index=True)
+    frame = frame.sort_values(["checked_at", "probe_id"]).drop_duplicates("probe_id")
+    rows = []
+    moved = False
+    for r in frame.itertuples(index=False):
+        mark = (pd.Timestamp(r.checked_at), int(r.probe_id))
+        if stored is not None and not _newer(mark, stored):
+            continue
+        prev = current["fingerprint"] if current is not None else (
+            None if pd.isna(r.stored_fp) else r.stored_fp)
+        ok = bool(r.ok)
+        new = r.fingerprint if ok else None
+        rows.append(("status", source, int(r.probe_id), r.checked_at, _classify(ok, prev, new), prev, new,
+                     r.url, r.method))
+        if ok:
+            stored = mark
+            current = {"url": r.url, "method": r.method, "fingerprint": r.fingerprint}
+            moved = True
+    if moved:
+        state.update((stored[0].to_pydatetime(), stored[1], current["url"], current["method"],
+                      current["fingerprint"]))
+        rows.append(("state", source, stored[1], stored[0], None, None, current["fingerprint"],
+                     current["url"], current["method"]))
+    cols = ["kind", "source", "probe_id", "checked_at", "status", "prev_fp", "new_fp", "url", "method"]
+    yield pd.DataFrame(rows, columns=cols)
+
+
+def classified_probes(probes: DataFrame, stored_state: DataFrame) -> DataFrame:
+    """The streaming plan: fingerprint each probe, attach the stored
+    fingerprint of its source (a stream-static join), and fold per source."""
+    # The per-source fold runs in Python workers; ship this module's code with
+    # the plan so workers need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    fp = probe_fingerprint()
+    scored = probes.select("probe_id", "source", "checked_at", "url", "method",
+                           fp["ok"].alias("ok"), fp["fingerprint"].alias("fingerprint"))
+    stored = stored_state.select("source", F.col("fingerprint").alias("stored_fp"))
+    joined = scored.join(stored, "source", "left")
+    return joined.groupBy("source").applyInPandasWithState(
+        update_source, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def run_stream(spark: SparkSession, probe_path: str, stored_state: DataFrame, output_path: str,
+               checkpoint_path: str, schema, max_files_per_trigger: int | None = None) -> None:
+    """Process every probe file that has landed under ``probe_path`` and stop
+    (``availableNow``); rerunning resumes after the last committed batch."""
+    probes = read_stream(spark, probe_path, schema, max_files_per_trigger)
+    query = (classified_probes(probes, stored_state).writeStream
+             .format("parquet").option("path", output_path)
+             .option("checkpointLocation", checkpoint_path)
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def final_state(spark: SparkSession, output_path: str, stored_state: DataFrame, output_schema=None) -> DataFrame:
+    """The fingerprint state once the stream is drained: per source, its
+    latest ``state`` row; sources never updated keep their stored row."""
+    out = spark.read.schema(output_schema or OUTPUT_SCHEMA).parquet(output_path)
+    states = out.filter(F.col("kind") == F.lit("state"))
+    latest = (states.groupBy("source")
+              .agg(F.max_by(F.struct("url", "method", "new_fp", "checked_at"),
+                            F.struct("checked_at", "probe_id")).alias("s"))
+              .select("source", F.col("s.url").alias("url"), F.col("s.method").alias("method"),
+                      F.col("s.new_fp").alias("fingerprint"), iso_utc(F.col("s.checked_at")).alias("last_checked")))
+    kept = stored_state.select(*STATE_COLUMNS).join(latest.select("source"), "source", "left_anti")
+    return kept.unionByName(latest)
+
