@@ -105,8 +105,8 @@ def _entry(key: str) -> Column:
 
 
 def _fuzzy(field: str) -> Column:
-    """Kenyan-list field found by its header needles."""
-    return E.fuzzy_field("entries", KEPHIS_NEEDLES[field])
+    """Kenyan-list field found by its header needles (over ``_matched`` entries)."""
+    return E.fuzzy_value("_matched", KEPHIS_NEEDLES[field])
 
 
 def _entries_feed(entries: DataFrame, feed: str) -> DataFrame:
@@ -182,14 +182,14 @@ KEPHIS_NEEDLES = {
 }
 
 
-def kephis_name(entries: Column | str = "entries") -> Column:
-    """Variety name of a Kenyan record: official release name, else a variety
-    name column, else any variety column but the testing code; leading
-    serial digits, dots and spaces removed."""
+def kephis_name(matched: Column | str = "_matched") -> Column:
+    """Variety name of a Kenyan record (entries prepared by ``with_match_keys``):
+    official release name, else a variety name column, else any variety
+    column but the testing code; leading serial digits, dots and spaces removed."""
     n = KEPHIS_NEEDLES
-    name = F.coalesce(E.fuzzy_field(entries, n["official_name"]),
-                      E.fuzzy_field(entries, n["variety_name"]),
-                      E.fuzzy_field(entries, n["any_variety"], exclude=["testing"]),
+    name = F.coalesce(E.fuzzy_value(matched, n["official_name"]),
+                      E.fuzzy_value(matched, n["variety_name"]),
+                      E.fuzzy_value(matched, n["any_variety"], exclude=["testing"]),
                       F.lit(""))
     return X.strip_ordinal(name)
 
@@ -200,7 +200,8 @@ def adapt_kephis(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
     n = KEPHIS_NEEDLES
     section = F.coalesce(E.entry_value("entries", "_section"), F.lit(""))
     serial = X.strip_to_null(E.entry_value("entries", ""))
-    rows = rows.withColumn("_name", kephis_name("entries")).withColumn("_alt", _fuzzy("altitude"))
+    rows = rows.withColumn("_matched", E.with_match_keys("entries"))
+    rows = rows.withColumn("_name", kephis_name("_matched")).withColumn("_alt", _fuzzy("altitude"))
     year = N.parse_year(_fuzzy("year"))
     cols = {
         **_provenance("kephis_2025", run_ts),

@@ -46,10 +46,10 @@ RUNNING_BLOCK = 4096
 
 
 def distinct_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """One copy of each (harvest_id, page) of ``feed``: the earliest landed."""
+    """One copy of each (harvest_id, page) of ``feed``: the earliest landed
+    (a page landed again is a copy of the same reply)."""
     p = pages.filter(F.col("feed") == F.lit(feed))
-    return (p.groupBy("harvest_id", "page")
-            .agg(F.min_by("body", F.struct("landed_at", "body")).alias("body")))
+    return p.groupBy("harvest_id", "page").agg(F.min_by("body", "landed_at").alias("body"))
 
 
 def _parse(pages: DataFrame, schema: T.StructType) -> DataFrame:
