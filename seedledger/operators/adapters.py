@@ -182,6 +182,21 @@ KEPHIS_NEEDLES = {
 }
 
 
+# A numbered list heading, ``N. NATIONAL <crop> VARIETY LIST``.
+LIST_HEADING = r"(?i)^[ \t]*\d+\.[ \t]+NATIONAL[ \t]+(.+?)[ \t]+VARIETY[ \t]+LIST"
+
+
+def section_crop(section: Column) -> Column:
+    """The crop words of a list heading; a section that is not a heading is the crop itself."""
+    return F.when(section.rlike(LIST_HEADING), F.regexp_extract(section, LIST_HEADING, 1)).otherwise(section)
+
+
+def species_text(species: Column) -> Column:
+    """Botanical name from a species line: its first line, without a ``Species:`` label."""
+    first = X.first_line(species)
+    return X.strip_to_null(F.regexp_replace(first, r"(?i)^species:", ""))
+
+
 def kephis_name(matched: Column | str = "_matched") -> Column:
     """Variety name of a Kenyan record (entries prepared by ``with_match_keys``):
     official release name, else a variety name column, else any variety
@@ -199,6 +214,7 @@ def adapt_kephis(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
     rows = _entries_feed(entries, "kephis_2025")
     n = KEPHIS_NEEDLES
     section = F.coalesce(E.entry_value("entries", "_section"), F.lit(""))
+    crop = section_crop(section)
     serial = X.strip_to_null(E.entry_value("entries", ""))
     rows = rows.withColumn("_matched", E.with_match_keys("entries"))
     rows = rows.withColumn("_name", kephis_name("_matched")).withColumn("_alt", _fuzzy("altitude"))
@@ -209,8 +225,8 @@ def adapt_kephis(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
                                      F.coalesce(serial, X.prefix(F.col("_name"), 30))),
         "country_iso3": F.lit("KEN"),
         "country_name": F.lit("Kenya"),
-        "crop": N.normalise_crop(section),
-        "crop_latin": X.first_line(E.entry_value("entries", "_species")),
+        "crop": N.normalise_crop(crop),
+        "crop_latin": species_text(E.entry_value("entries", "_species")),
         "variety_name": F.col("_name"),
         "year_release": year,
         "breeder": _fuzzy("breeder"),
