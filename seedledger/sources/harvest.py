@@ -18,7 +18,7 @@ quarantined (see ``quarantined_pages``) rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,19 +79,28 @@ def parse_cimmyt_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _first_missing(meta: DataFrame, first_page: int) -> DataFrame:
-    """Per harvest, the first page number at or after ``first_page`` that never landed."""
-    present = meta.select("harvest_id", "page").filter(F.col("page") >= first_page)
-    nxt = present.select("harvest_id", (F.col("page") - 1).alias("page"))
-    after_gap = (present.join(nxt, ["harvest_id", "page"], "left_anti")
-                 .groupBy("harvest_id").agg(F.min(F.col("page") + 1).alias("gap")))
-    has_first = (present.filter(F.col("page") == first_page)
-                 .select("harvest_id").distinct().withColumn("has_first", F.lit(True)))
-    harvests = meta.select("harvest_id").distinct()
-    return (harvests.join(after_gap, "harvest_id", "left").join(has_first, "harvest_id", "left")
-            .select("harvest_id",
-                    F.when(F.col("has_first").isNull(), F.lit(first_page))
-                    .otherwise(F.col("gap")).alias("first_missing")))
+def walk_stops(meta: DataFrame, first_page: int, stop_after: Column) -> DataFrame:
+    """harvest_id, stop_page: the last page a walk from ``first_page`` takes.
+
+    ``meta`` has one small row per distinct landed page (harvest_id, page,
+    valid, n) and whatever ``stop_after`` reads.  The walk stops before a
+    missing page, before an invalid or empty page, and after an ok page where
+    ``stop_after`` holds.  Computed with one join (each page against its
+    successor) and one aggregate per harvest, so no harvest's pages are ever
+    ordered inside one task.
+    """
+    m = meta.filter(F.col("page") >= first_page)
+    succ = m.select("harvest_id", (F.col("page") - 1).alias("page"), F.lit(True).alias("_has_next"))
+    bad = ~F.col("valid") | (F.col("n") <= 0)
+    per = (m.join(succ, ["harvest_id", "page"], "left")
+           .groupBy("harvest_id")
+           .agg(F.max(F.col("page") == F.lit(first_page)).alias("_has_first"),
+                F.min(F.when(F.col("_has_next").isNull(), F.col("page"))).alias("_before_gap"),
+                F.min(F.when(bad, F.col("page") - 1)).alias("_before_bad"),
+                F.min(F.when(~bad & stop_after, F.col("page"))).alias("_at_stop")))
+    stop = F.when(~F.col("_has_first"), F.lit(first_page - 1)).otherwise(
+        F.least("_before_gap", "_before_bad", "_at_stop"))
+    return per.select("harvest_id", stop.alias("stop_page"))
 
 
 def _take(parsed: DataFrame, stops: DataFrame, first_page: int) -> DataFrame:
@@ -99,19 +108,13 @@ def _take(parsed: DataFrame, stops: DataFrame, first_page: int) -> DataFrame:
             .filter((F.col("page") >= first_page) & (F.col("page") <= F.col("stop_page"))))
 
 
-def agra_stop_pages(meta: DataFrame) -> DataFrame:
-    """harvest_id, stop_page: the last page the paged-catalogue walk takes."""
-    n = F.coalesce(F.size("data"), F.lit(0))
-    bad = ~F.col("valid") | (n <= 0)
-    lp = F.coalesce(F.nullif(F.col("last_page"), F.lit(0.0)), F.lit(1.0))
-    per = (meta.filter(F.col("page") >= 1)
-           .groupBy("harvest_id")
-           .agg(F.min(F.when(bad, F.col("page") - 1)).alias("before_bad"),
-                F.min(F.when(~bad & (F.col("page") >= lp), F.col("page"))).alias("at_last")))
-    gaps = _first_missing(meta, 1)
-    return (gaps.join(per, "harvest_id", "left")
-            .select("harvest_id", F.least(F.col("first_missing") - 1, "before_bad", "at_last")
-                    .alias("stop_page")))
+def agra_stop_pages(parsed: DataFrame) -> DataFrame:
+    """harvest_id, stop_page of the paged-catalogue walk: pages from 1, stop
+    after a page whose number reaches its ``last_page`` (missing or 0 = 1)."""
+    meta = parsed.select("harvest_id", "page", "valid",
+                         F.coalesce(F.size("data"), F.lit(0)).alias("n"),
+                         F.coalesce(F.nullif(F.col("last_page"), F.lit(0.0)), F.lit(1.0)).alias("lp"))
+    return walk_stops(meta, 1, F.col("page") >= F.col("lp"))
 
 
 def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: str,
@@ -131,28 +134,21 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: s
             .drop("_blk", "_before"))
 
 
-def cimmyt_stop_pages(meta: DataFrame) -> DataFrame:
-    """harvest_id, stop_page: the last page the search walk takes."""
-    m = (meta.filter(F.col("page") >= 0)
-         .select("harvest_id", "page", "valid", "nb_hits",
-                 F.coalesce(F.size("hits"), F.lit(0)).cast("long").alias("n")))
-    m = running_total(m, ["harvest_id"], "page", "n", "taken")
-    bad = ~F.col("valid") | (F.col("n") <= 0)
-    reached = F.col("taken") >= F.coalesce(F.col("nb_hits"), F.lit(0.0))
-    per = (m.groupBy("harvest_id")
-           .agg(F.min(F.when(bad, F.col("page") - 1)).alias("before_bad"),
-                F.min(F.when(~bad & reached, F.col("page"))).alias("at_total")))
-    gaps = _first_missing(meta, 0)
-    return (gaps.join(per, "harvest_id", "left")
-            .select("harvest_id", F.least(F.col("first_missing") - 1, "before_bad", "at_total")
-                    .alias("stop_page")))
+def cimmyt_stop_pages(parsed: DataFrame) -> DataFrame:
+    """harvest_id, stop_page of the search walk: pages from 0, stop after the
+    page where the running hit count reaches that page's ``nbHits``."""
+    meta = (parsed.filter(F.col("page") >= 0)
+            .select("harvest_id", "page", "valid", "nb_hits",
+                    F.coalesce(F.size("hits"), F.lit(0)).cast("long").alias("n")))
+    meta = running_total(meta, ["harvest_id"], "page", "n", "taken")
+    return walk_stops(meta, 0, F.col("taken") >= F.coalesce(F.col("nb_hits"), F.lit(0.0)))
 
 
 def flatten_agra_pages(pages: DataFrame) -> DataFrame:
     """One row per record the paged-catalogue walk takes:
     harvest_id, page, pos and the record's twelve fields (id as bigint)."""
     parsed = parse_agra_pages(pages)
-    taken = _take(parsed, agra_stop_pages(parsed.select("harvest_id", "page", "valid", "data", "last_page")), 1)
+    taken = _take(parsed, agra_stop_pages(parsed), 1)
     rec = taken.select("harvest_id", "page", F.posexplode("data").alias("pos", "r"))
     return rec.select("harvest_id", "page", F.col("pos").cast("int").alias("pos"),
                       F.col("r.id").try_cast("bigint").alias("id"),
