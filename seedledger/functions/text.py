@@ -92,3 +92,12 @@ def collapse_whitespace(c: Column | str) -> Column:
 def prefix(c: Column | str, n: int) -> Column:
     """The first ``n`` characters (null as '')."""
     return F.substring(F.coalesce(col_(c), F.lit("")), 1, n)
+
+
+def record_id(parts: list[Column | str], fallback: Column | str | None = None, width: int = 30) -> Column:
+    """``#``-joined key parts; a null part is ''.  With ``fallback``, an empty
+    last part is replaced by the first ``width`` characters of the fallback."""
+    cols = [F.coalesce(col_(p), F.lit("")) for p in parts]
+    if fallback is not None:
+        cols[-1] = F.coalesce(F.nullif(cols[-1], F.lit("")), prefix(fallback, width))
+    return F.concat_ws("#", *cols)
