@@ -36,6 +36,12 @@ def run_stamp(run_ts: str | None = None) -> Column:
     return F.lit(run_ts)
 
 
+def stamp_provenance(df: DataFrame, source: str, run_ts: str | None = None,
+                     urls: dict | None = None) -> DataFrame:
+    """Add ``source``, its ``source_url`` and the run's ``retrieved_at`` to every row."""
+    return df.withColumns(_provenance(source, run_ts, urls))
+
+
 def _canonical(df: DataFrame, cols: dict[str, Column], raw: Column | None) -> DataFrame:
     """Select the 18 canonical columns (typed nulls for the unset ones)."""
     out = [cols.get(c, F.lit(None)).cast(_TYPES[c]).alias(c) for c in ADAPTED_COLUMNS]

@@ -380,3 +380,18 @@ def novel_release_alerts(prev: DataFrame, curr: DataFrame, as_of_year: int,
 def preserve_document_sources(prev: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """The previous build's rows of the document sources, unchanged."""
     return prev.filter(F.col("source").isin(sources or vocab.DOCUMENT_SOURCES))
+
+
+def duplicate_records(catalogue: DataFrame) -> DataFrame:
+    """Record keys (source, source_record_id) held by more than one row.
+
+    ``n_versions`` counts distinct row contents under the key (by a 64-bit
+    hash of all columns): 1 means plain repeats of one row, more means the
+    key collides across different records.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in catalogue.columns])
+    return (catalogue.groupBy("source", "source_record_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row_hash).alias("n_versions"))
+            .filter(F.col("n_rows") > 1)
+            .withColumn("identical", F.col("n_versions") == 1)
+            .orderBy(F.desc("n_rows"), "source", "source_record_id"))

@@ -151,3 +151,28 @@ def test_title_case_examples(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["c"] for r in df.select("t", title_case(strip_or_empty(F.col("t"))).alias("c")).collect()}
     assert got == cases
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duplicate_records(spark, root, folder):
+    base = os.path.join(root, folder)
+    got = jobs.duplicate_records(spark, base).collect()
+    groups = {}
+    for r in brute.load(base, "catalogue"):
+        groups.setdefault((r["source"], r["source_record_id"]), []).append(tuple(sorted(r.items())))
+    want = [(k[0], k[1], len(v), len(set(v)), len(set(v)) == 1) for k, v in groups.items() if len(v) > 1]
+    assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantined_pages(spark, root, folder):
+    import json
+    base = os.path.join(root, folder)
+    got = {(r["harvest_id"], r["page"]) for r in jobs.quarantined_pages(spark, base).collect()}
+    want = set()
+    for p in brute.load(base, "harvest_pages"):
+        try:
+            json.loads(p["body"])
+        except ValueError:
+            want.add((p["harvest_id"], p["page"]))
+    assert got == want
