@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import vocab
 from ..functions.normalise import literal_map
 from ..functions.text import is_empty, strip, strip_or_empty
+from ..session import checkpoint_dir
 
 
 def rows_by_source(catalogue: DataFrame) -> DataFrame:
@@ -323,13 +324,19 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
     within its sorted partition, and a per-partition offset (one count per
     partition, a tiny table) turns that into a global position.  No step
     moves all rows into one task, unlike a window without a partition key.
+    The sorted rows are checkpointed to the session's checkpoint folder so
+    the counts and the numbering read one and the same sorted copy.
     """
+    checkpoint_dir(df.sparkSession)
     sorted_df = (df.orderBy(*order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # The offsets have one row per partition, so broadcasting them is bounded
+    # by the partition count, not by the data.
     return (sorted_df.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long"))
             .drop("_pid", "_mid", "_off", "_first", "_n"))
