@@ -100,3 +100,13 @@ def test_build_job_writes_queue(spark, root):
     base = os.path.join(root, "odd")
     built = jobs.build_catalogue(spark, base)
     assert built.count() > 0
+
+
+def test_gate_fails_a_build_only_when_asked(spark, root):
+    import pytest as _pytest
+
+    from seedledger.operators.analytics import CompletenessError
+    base = os.path.join(root, "odd")
+    assert jobs.build_catalogue(spark, base).count() > 0
+    with _pytest.raises(CompletenessError):
+        jobs.build_catalogue(spark, base, enforce_gate=True)
