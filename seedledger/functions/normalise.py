@@ -107,7 +107,3 @@ def iso_utc(ts: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-ddTHH:mm:ss+00:00`` in UTC, seconds truncated."""
     return F.concat(F.date_format(F.to_utc_timestamp(col_(ts), F.current_timezone()),
                                   "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+00:00"))
-
-
-def upper_stripped(c: Column | str) -> Column:
-    return F.upper(strip_or_empty(c))

@@ -130,7 +130,7 @@ def adapt_nacgrab(entries: DataFrame, run_ts: str | None = None, with_raw: bool
     crop_raw = F.coalesce(_entry("Crop_Name"), F.lit(""))
     cols = {
         **_provenance("nacgrab", run_ts),
-        "source_record_id": F.concat(crop_raw, F.lit("#"), F.coalesce(_entry("S/N"), F.lit(""))),
+        "source_record_id": X.record_id([crop_raw, _entry("S/N")]),
         "country_iso3": F.lit("NGA"),
         "country_name": F.lit("Nigeria"),
         "crop": N.normalise_crop(crop_raw),
@@ -227,8 +227,7 @@ def adapt_kephis(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
     year = N.parse_year(_fuzzy("year"))
     cols = {
         **_provenance("kephis_2025", run_ts),
-        "source_record_id": F.concat(section, F.lit("#"),
-                                     F.coalesce(serial, X.prefix(F.col("_name"), 30))),
+        "source_record_id": X.record_id([section, serial], fallback=F.col("_name")),
         "country_iso3": F.lit("KEN"),
         "country_name": F.lit("Kenya"),
         "crop": N.normalise_crop(crop),
@@ -321,8 +320,7 @@ def adapt_ecowas(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
     isohyet = X.first_non_empty(_entry("Isohyète"), _entry("Isohyète (mm)"))
     cols = {
         **_provenance("ecowas", run_ts),
-        "source_record_id": F.concat(F.coalesce(_entry("crop_number"), F.lit("")), F.lit("#"),
-                                     F.coalesce(_entry("No d'ordre"), F.lit(""))),
+        "source_record_id": X.record_id([_entry("crop_number"), _entry("No d'ordre")]),
         "country_iso3": N.country_from_breeder(breeder, breeder_rules),
         "crop": N.normalise_crop(_entry("crop_name_fr")),
         "crop_latin": _nz(_entry("crop_latin")),
