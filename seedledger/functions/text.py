@@ -74,8 +74,15 @@ def title_case(c: Column | str) -> Column:
     return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
 
 
-def strip_ordinal(c: Column | str) -> Column:
-    """Drop every leading digit, dot and space, then strip: ``12. Alpha`` -> ``Alpha``."""
+def strip_ordinal(c: Column | str, one_ordinal: bool = False) -> Column:
+    """Drop every leading digit, dot and space, then strip: ``12. Alpha`` -> ``Alpha``.
+
+    This also eats a name's own leading digits (``12. 614D`` -> ``D``).  With
+    ``one_ordinal`` only one serial number followed by a dot or spaces is
+    removed (``12. 614D`` -> ``614D``).
+    """
+    if one_ordinal:
+        return strip(F.regexp_replace(col_(c), r"^[ ]*[0-9]+(?:\.[ ]*|[ ]+)", ""))
     return strip(F.ltrim(col_(c), F.lit("0123456789. ")))
 
 

@@ -57,3 +57,24 @@ def test_flatten_nested_for_flat_sinks(spark):
                                "flags array<string>, extra map<string,string>")
     got = [tuple(r) for r in flatten_nested(df).collect()]
     assert got == [('{"k":"v"}', "no_country;variety_name_is_digit_only"), (None, "")]
+
+
+def test_one_ordinal_mode(spark):
+    from seedledger.functions.text import strip_ordinal
+    df = spark.createDataFrame([("12. 614D",), ("3 Alpha",), ("Beta",), ("1.Gamma",)], "t string")
+    got = [(r["a"], r["b"]) for r in df.select(strip_ordinal("t").alias("a"),
+                                               strip_ordinal("t", one_ordinal=True).alias("b")).collect()]
+    assert got == [("D", "614D"), ("Alpha", "Alpha"), ("Beta", "Beta"), ("Gamma", "Gamma")]
+
+
+def test_placeholder_name_repair_is_opt_in(spark):
+    # made-up seed-catalogue row for the test
+    df = spark.createDataFrame([("agra", "TST", "Test", "KALRO", None)],
+                               "source string, country_iso3 string, country_name string, breeder string, "
+                               "maintainer string").withColumns({"variety_name": F.lit("X"),
+                                                                 "year_release": F.lit(2020)})
+    kept = Q.apply_inference(df).collect()[0]
+    repaired = Q.apply_inference(df, repair_placeholder_names=True).collect()[0]
+    assert (kept["country_iso3"], kept["country_name"]) == ("KEN", "Test")
+    assert (repaired["country_iso3"], repaired["country_name"]) == ("KEN", "Kenya")
+    assert kept["_country_iso3_source"] == "TST" and kept["country_inferred"]
