@@ -20,6 +20,9 @@ from ..sources import harvest as H
 
 _TYPES = {f.name: f.dataType for f in CATALOGUE_SCHEMA.fields}
 
+# API feeds refreshed from landed harvests (the other live registers arrive as tables).
+HARVEST_FEEDS = ("agra", "cimmyt_maize")
+
 
 def latest_landed_harvests(pages: DataFrame) -> DataFrame:
     """Per feed, the harvest whose pages landed last (one row per feed)."""
@@ -28,12 +31,12 @@ def latest_landed_harvests(pages: DataFrame) -> DataFrame:
             .select("harvest_id"))
 
 
-def latest_complete_harvests(manifests: DataFrame) -> DataFrame:
+def latest_complete_harvests(manifests: DataFrame, with_feed: bool = False) -> DataFrame:
     """Per feed, the latest finished harvest by its manifest (one row per feed)."""
     m = H.latest_manifests(manifests).filter(F.col("completed_at").isNotNull())
-    return (m.groupBy("feed")
-            .agg(F.max_by("harvest_id", F.struct("completed_at", "harvest_id")).alias("harvest_id"))
-            .select("harvest_id"))
+    picked = (m.groupBy("feed")
+              .agg(F.max_by("harvest_id", F.struct("completed_at", "harvest_id")).alias("harvest_id")))
+    return picked if with_feed else picked.select("harvest_id")
 
 
 def pages_of(pages: DataFrame, harvests: DataFrame) -> DataFrame:
@@ -106,10 +109,16 @@ def refresh_catalogue(prev: DataFrame, pages: DataFrame, manifests: DataFrame, p
     rows are carried over with their old retrieval time; inference and flags
     run again and types are coerced.  Deliberately not a merge.
 
-    An earlier inference is kept when its rule no longer fires (the country
-    it set is no longer missing), so refreshing twice gives the same table.
+    An API feed with no finished harvest keeps its previous rows: half a
+    harvest never replaces a feed.  An earlier inference is kept when its
+    rule no longer fires (the country it set is no longer missing), so
+    refreshing twice gives the same table.
     """
-    chosen = pages_of(pages, latest_complete_harvests(manifests))
+    finished = latest_complete_harvests(manifests, with_feed=True)
+    chosen = pages_of(pages, finished.select("harvest_id"))
     live = to_catalogue(adapt_live(chosen, ppvfra, wiews, run_ts))
-    kept = to_catalogue(preserve_sources(prev))
+    # At most one row per API feed, so this anti join's right side is tiny.
+    unrefreshed = (prev.filter(F.col("source").isin(list(HARVEST_FEEDS)))
+                   .join(F.broadcast(finished.select(F.col("feed").alias("source"))), "source", "left_anti"))
+    kept = to_catalogue(union_sources(preserve_sources(prev), unrefreshed))
     return to_catalogue(coerce_types(Q.infer_and_flag(union_sources(live, kept))))

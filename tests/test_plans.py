@@ -110,3 +110,18 @@ def test_gate_fails_a_build_only_when_asked(spark, root):
     assert jobs.build_catalogue(spark, base).count() > 0
     with _pytest.raises(CompletenessError):
         jobs.build_catalogue(spark, base, enforce_gate=True)
+
+
+def test_refresh_keeps_feed_without_finished_harvest(spark, root):
+    base = os.path.join(root, "sf0.01")
+    t = _inputs(spark, base)
+    out = B.refresh_catalogue(t["catalogue"], t["harvest_pages"], t["harvest_manifests"], t["ppvfra_feed"],
+                              t["wiews_feed"], RUN_TS)
+    finished = {r["feed"] for r in H.latest_manifests(t["harvest_manifests"])
+                .filter("completed_at IS NOT NULL").collect()}
+    for feed in ("agra", "cimmyt_maize"):
+        rows = out.filter(F.col("source") == feed)
+        if feed in finished:
+            assert rows.filter(F.col("retrieved_at") != RUN_TS).count() == 0
+        else:
+            assert rows.count() == t["catalogue"].filter(F.col("source") == feed).count() > 0
