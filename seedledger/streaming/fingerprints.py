@@ -12,6 +12,12 @@ Each batch appends two kinds of rows to the output: one ``status`` row per
 probe as it is classified (new, unchanged, changed or error against the
 stored fingerprint), and one ``state`` row per source whose state moved.
 ``final_state`` reduces the ``state`` rows with the stored table.
+
+This form keeps state in Spark's state store and suits steady, small
+micro-batches.  Each source's probes of one micro-batch are folded in one
+Python task, so bound batches with ``max_files_per_trigger``; for backfills
+or sources with very many probes per batch use ``probe_batches``, which
+folds a batch with distributed DataFrame operations.
 """
 
 from __future__ import annotations
