@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,11 +54,21 @@ def load_table(df: DataFrame, name: str, location: str | None = None) -> int:
     return counter()
 
 
-def overwrite_table(df: DataFrame, name: str) -> int:
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").collect()
+    return next(r[1] for r in rows if r[0] == "Location")
+
+
+def overwrite_table(df: DataFrame, name: str, staging_root: str | None = None) -> int:
     """Replace all rows of an existing table, matching columns by name.
 
-    The table keeps its schema and comments; a build whose columns come in
-    another order lands in the right columns.  Returns the written row count.
+    The build is written, by column name, to a new folder beside the table's
+    current data; only when that write has finished is the table pointed at
+    it (``ALTER TABLE ... SET LOCATION``, a metadata change).  A failed
+    publish therefore leaves the earlier table intact, the path being read
+    is never the one written, and the table keeps its schema and comments.
+    The earlier data folder is left in place.  Returns the written row count.
     """
     spark = df.sparkSession
     target = spark.table(name)
@@ -66,10 +78,12 @@ def overwrite_table(df: DataFrame, name: str) -> int:
         raise ValueError(f"build lacks table columns: {missing}")
     types = {f.name: f.dataType for f in target.schema.fields}
     observed, counter = _counted(df.select(*[F.col(c).cast(types[c]).alias(c) for c in cols]))
-    view = f"_publish_{abs(hash(name))}"
-    observed.createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {_ident(name)} BY NAME SELECT * FROM `{view}`")
-    spark.catalog.dropTempView(view)
+    current = table_location(spark, name).rstrip("/")
+    root = staging_root or current.rsplit("/", 1)[0]
+    fresh = f"{root.rstrip('/')}/{current.rsplit('/', 1)[-1]}__{uuid.uuid4().hex}"
+    observed.write.mode("errorifexists").parquet(fresh)
+    spark.sql(f"ALTER TABLE {_ident(name)} SET LOCATION {_sql_string(fresh)}")
+    spark.catalog.refreshTable(name)
     return counter()
 
 
