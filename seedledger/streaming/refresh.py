@@ -2,12 +2,14 @@
 
 Harvest manifests arrive on a stream, one row per harvest when it is
 finished (``completed_at`` set; unfinished and repeated manifests also
-occur).  Each micro-batch picks, per API feed, the latest finished harvest
-it announces, replaces that feed's rows of the current catalogue with the
-harvest's records, reruns inference and flags, and writes the result as a
-new snapshot named by the batch id.  Half a harvest never replaces a feed,
-because only finished manifests trigger.  A replayed batch rewrites the
-same snapshot from the same inputs, so replay is safe.
+occur).  The catalogue lives in a store partitioned by ``source``.  Each
+micro-batch picks, per API feed, the latest finished harvest it announces,
+adapts that harvest's records, runs inference and flags over them (both are
+row-local, so other feeds' rows are unaffected) and replaces only that
+feed's partition.  A batch therefore costs the size of the refreshed feed,
+not of the catalogue.  Half a harvest never replaces a feed, because only
+finished manifests trigger, and a replayed batch rewrites the same
+partition from the same inputs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..operators import adapters as A
 from ..operators import quality as Q
-from ..plans.build import coerce_types, pages_of, to_catalogue, union_sources
+from ..plans.build import coerce_types, pages_of, to_catalogue
+from ..schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA
 from ..sources import harvest as H
 from ..sources.tables import read_stream
 
@@ -27,68 +30,66 @@ FEED_ADAPTERS = {
 }
 
 
-def snapshot_path(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch={batch_id:010d}"
+def write_feeds(rows: DataFrame, store: str) -> None:
+    """Replace the partitions of the sources present in ``rows``; others stay."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source").parquet(store))
 
 
-def latest_snapshot(spark: SparkSession, base: str) -> str | None:
-    """Path of the highest finished batch snapshot under ``base``."""
-    done = _finished(spark, base)
-    return done[-1] if done else None
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current catalogue held in the store, in table column order."""
+    return spark.read.schema(CATALOGUE_SCHEMA).parquet(store).select(*CATALOGUE_COLUMNS)
 
 
-def refresh_feeds(current: DataFrame, pages: DataFrame, harvests: DataFrame, feeds: list[str],
-                  run_ts: str | None = None) -> DataFrame:
-    """``current`` with the rows of ``feeds`` replaced by the chosen harvests' records."""
+def refreshed_rows(pages: DataFrame, harvests: DataFrame, feeds: list[str], run_ts: str | None = None) -> DataFrame:
+    """Catalogue rows of ``feeds`` rebuilt from the chosen harvests."""
     chosen = pages_of(pages, harvests)
-    fresh = [to_catalogue(FEED_ADAPTERS[f](chosen, run_ts)) for f in feeds if f in FEED_ADAPTERS]
-    kept = current.filter(~F.col("source").isin(feeds))
-    return to_catalogue(coerce_types(Q.infer_and_flag(union_sources(kept, *fresh))))
+    frames = [to_catalogue(FEED_ADAPTERS[f](chosen, run_ts)) for f in feeds if f in FEED_ADAPTERS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return to_catalogue(coerce_types(Q.infer_and_flag(out)))
 
 
-def make_batch_handler(spark: SparkSession, pages: DataFrame, initial: DataFrame, snapshots: str,
-                       run_ts: str | None = None):
+def make_batch_handler(spark: SparkSession, pages: DataFrame, store: str, run_ts: str | None = None):
     """The ``foreachBatch`` function of the refresh stream."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
         done = H.latest_manifests(manifests).filter(F.col("completed_at").isNotNull())
-        picked = (done.groupBy("feed")
+        picked = (done.filter(F.col("feed").isin(list(FEED_ADAPTERS))).groupBy("feed")
                   .agg(F.max_by("harvest_id", F.struct("completed_at", "harvest_id")).alias("harvest_id")))
-        rows = picked.collect()  # one row per API feed
+        rows = picked.collect()  # at most one row per API feed
         if not rows:
             return
-        feeds = [r["feed"] for r in rows]
         harvests = spark.createDataFrame([(r["harvest_id"],) for r in rows], "harvest_id string")
-        previous = latest_snapshot(spark, snapshots)
-        # A replayed batch starts from the snapshot before its own.
-        if previous is not None and previous >= snapshot_path(snapshots, batch_id):
-            earlier = [p for p in _finished(spark, snapshots) if p < snapshot_path(snapshots, batch_id)]
-            previous = earlier[-1] if earlier else None
-        current = spark.read.parquet(previous) if previous else initial
-        out = refresh_feeds(current, pages, harvests, feeds, run_ts)
-        out.write.mode("overwrite").parquet(snapshot_path(snapshots, batch_id))
+        write_feeds(refreshed_rows(pages, harvests, [r["feed"] for r in rows], run_ts), store)
     return handle
 
 
-def _finished(spark: SparkSession, base: str) -> list[str]:
+SEED_MARKER = "_SEEDED"
+
+
+def seed_store(spark: SparkSession, initial: DataFrame, store: str) -> None:
+    """Fill a new store with the published catalogue, once.
+
+    A marker file is written after the seed completes, so an interrupted
+    seed is redone and a seeded store is never overwritten by the initial
+    catalogue again.
+    """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(base)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(root)
-                   if st.getPath().getName().startswith("batch=")
-                   and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-    return [f"{base.rstrip('/')}/{n}" for n in names]
+    marker = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{SEED_MARKER}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(marker):
+        write_feeds(initial.select(*CATALOGUE_COLUMNS), store)
+        fs.create(marker, True).close()
 
 
 def run_refresh_stream(spark: SparkSession, manifest_path: str, manifest_schema, pages: DataFrame,
-                       initial: DataFrame, snapshots: str, checkpoint_path: str,
-                       run_ts: str | None = None, max_files_per_trigger: int | None = None) -> str | None:
-    """Drain the manifests landed so far (``availableNow``) and return the
-    path of the newest snapshot."""
+                       initial: DataFrame, store: str, checkpoint_path: str,
+                       run_ts: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the manifests landed so far (``availableNow``) and return the catalogue store."""
+    seed_store(spark, initial, store)
     manifests = read_stream(spark, manifest_path, manifest_schema, max_files_per_trigger)
-    q = (manifests.writeStream.foreachBatch(make_batch_handler(spark, pages, initial, snapshots, run_ts))
+    q = (manifests.writeStream.foreachBatch(make_batch_handler(spark, pages, store, run_ts))
          .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     q.awaitTermination()
-    return latest_snapshot(spark, snapshots)
-
+    return read_store(spark, store)

@@ -76,24 +76,23 @@ def test_refresh_twice_gives_same_table(spark, root):
 def test_stream_refresh_replaces_only_finished_feeds(spark, root, tmp_path):
     base = os.path.join(root, "sf0.01")
     t = _inputs(spark, base)
-    out = str(tmp_path / "snaps")
-    latest = R2.run_refresh_stream(spark, os.path.join(base, "harvest_manifests.parquet"),
-                                   t["harvest_manifests"].schema, t["harvest_pages"], t["catalogue"],
-                                   out, str(tmp_path / "ckpt"), RUN_TS)
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    args = (spark, os.path.join(base, "harvest_manifests.parquet"), t["harvest_manifests"].schema,
+            t["harvest_pages"], t["catalogue"], store, ckpt, RUN_TS)
+    snap = R2.run_refresh_stream(*args)
     finished = {r["feed"] for r in H.latest_manifests(t["harvest_manifests"])
                 .filter("completed_at IS NOT NULL").collect()}
-    snap = spark.read.parquet(latest)
-    for feed in ("agra", "cimmyt_maize"):
+    assert snap.columns == CATALOGUE_COLUMNS
+    for feed in ("agra", "cimmyt_maize", "ppvfra"):
         rows = snap.filter(F.col("source") == feed)
         if feed in finished:
             assert rows.filter(F.col("retrieved_at") != RUN_TS).count() == 0
+            assert rows.count() > 0
         else:
-            assert rows.count() == t["catalogue"].filter(F.col("source") == feed).count()
-    # Replaying the stream from its checkpoint adds no snapshot.
-    again = R2.run_refresh_stream(spark, os.path.join(base, "harvest_manifests.parquet"),
-                                  t["harvest_manifests"].schema, t["harvest_pages"], t["catalogue"],
-                                  out, str(tmp_path / "ckpt"), RUN_TS)
-    assert again == latest
+            assert rows_of(rows.collect()) == rows_of(t["catalogue"].filter(F.col("source") == feed).collect())
+    before = rows_of(snap.collect())
+    # Running again from the checkpoint processes nothing new and changes nothing.
+    assert rows_of(R2.run_refresh_stream(*args).collect()) == before
 
 
 def test_build_job_writes_queue(spark, root):
