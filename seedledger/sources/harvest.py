@@ -45,38 +45,34 @@ CIMMYT_BODY = T.StructType([
 RUNNING_BLOCK = 4096
 
 
-def distinct_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """One copy of each (harvest_id, page) of ``feed``: the earliest landed
-    (a page landed again is a copy of the same reply)."""
-    p = pages.filter(F.col("feed") == F.lit(feed))
-    return p.groupBy("harvest_id", "page").agg(F.min_by("body", "landed_at").alias("body"))
+def _parse_fields(pages: DataFrame, feed: str, schema: T.StructType, fields) -> DataFrame:
+    """Parse each landed page of ``feed`` and keep one copy per (harvest_id, page).
 
-
-def _parse(pages: DataFrame, schema: T.StructType) -> DataFrame:
-    parsed = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return pages.select("harvest_id", "page", parsed.alias("j"))
+    ``fields`` maps the parsed body (a struct Column) to the named columns to
+    keep.  The JSON is parsed before the de-duplicating shuffle, so the
+    stop-rule metadata and the records both read the same shuffled, parsed
+    pages and no body is parsed twice.
+    """
+    j = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    valid = j.isNotNull() & j[_CORRUPT].isNull()
+    kept = F.struct(valid.alias("valid"), *[c.alias(n) for n, c in fields(j).items()])
+    parsed = (pages.filter(F.col("feed") == F.lit(feed))
+              .select("harvest_id", "page", "landed_at", kept.alias("p")))
+    return (parsed.groupBy("harvest_id", "page").agg(F.min_by("p", "landed_at").alias("p"))
+            .select("harvest_id", "page", "p.*"))
 
 
 def parse_agra_pages(pages: DataFrame) -> DataFrame:
     """harvest_id, page, valid, data, last_page for each distinct agra page."""
-    j = _parse(distinct_pages(pages, "agra"), AGRA_BODY)
-    return j.select(
-        "harvest_id", "page",
-        (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()).alias("valid"),
-        F.col("j.filterdata.data").alias("data"),
-        F.col("j.filterdata.last_page").try_cast("double").alias("last_page"),
-    )
+    return _parse_fields(pages, "agra", AGRA_BODY, lambda j: {
+        "data": j["filterdata"]["data"],
+        "last_page": j["filterdata"]["last_page"].try_cast("double")})
 
 
 def parse_cimmyt_pages(pages: DataFrame) -> DataFrame:
     """harvest_id, page, valid, hits, nb_hits for each distinct search page."""
-    j = _parse(distinct_pages(pages, "cimmyt_maize"), CIMMYT_BODY)
-    return j.select(
-        "harvest_id", "page",
-        (F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()).alias("valid"),
-        F.col("j.hits").alias("hits"),
-        F.col("j.nbHits").try_cast("double").alias("nb_hits"),
-    )
+    return _parse_fields(pages, "cimmyt_maize", CIMMYT_BODY, lambda j: {
+        "hits": j["hits"], "nb_hits": j["nbHits"].try_cast("double")})
 
 
 def walk_stops(meta: DataFrame, first_page: int, stop_after: Column) -> DataFrame:
