@@ -185,13 +185,22 @@ def latest_manifests(manifests: DataFrame) -> DataFrame:
             .select("harvest_id", "m.*"))
 
 
+def taken_pages(pages: DataFrame) -> DataFrame:
+    """harvest_id, page, n: every page either walk takes, with its record count.
+
+    Counting from page metadata needs no record to be exploded."""
+    agra = parse_agra_pages(pages)
+    search = parse_cimmyt_pages(pages)
+    return (_take(agra, agra_stop_pages(agra), 1).select("harvest_id", "page", F.size("data").alias("n"))
+            .unionByName(_take(search, cimmyt_stop_pages(search), 0)
+                         .select("harvest_id", "page", F.size("hits").alias("n"))))
+
+
 def reconcile_harvest(manifests: DataFrame, pages: DataFrame) -> DataFrame:
     """Expected total against records fetched and pages used/landed per harvest."""
-    taken = (flatten_agra_pages(pages).select("harvest_id", "page")
-             .unionByName(flatten_cimmyt_hits(pages).select("harvest_id", "page")))
-    fetched = (taken.groupBy("harvest_id")
-               .agg(F.count(F.lit(1)).alias("fetched"),
-                    F.count_distinct("page").alias("pages_used")))
+    fetched = (taken_pages(pages).groupBy("harvest_id")
+               .agg(F.sum("n").alias("fetched"),
+                    F.count_if(F.col("n") > 0).alias("pages_used")))
     landed = (pages.groupBy("harvest_id")
               .agg(F.count_distinct("page").alias("pages_landed"),
                    F.min("feed").alias("page_feed")))
