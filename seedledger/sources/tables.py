@@ -41,3 +41,18 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def register_tables(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each landed table as a temporary view of the same name, for
+    ad-hoc SQL over the workspace (``spark.sql("SELECT ... FROM catalogue")``).
+    Tables that are absent are skipped; the registered names are returned."""
+    done = []
+    for name in names or TABLES:
+        path = table_path(base_dir, name)
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            done.append(name)
+    return done
