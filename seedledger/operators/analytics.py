@@ -360,8 +360,12 @@ def new_records(prev: DataFrame, curr: DataFrame) -> DataFrame:
     A left anti join on the key; a null record id never matches, so such a
     row is always new.  Updates and deletions are not reported.
     """
-    keys = prev.select("source", "source_record_id").distinct()
-    return curr.join(keys, ["source", "source_record_id"], "left_anti")
+    keys = prev.select("source", "source_record_id").filter(F.col("source_record_id").isNotNull()).distinct()
+    # Rows without a record id are new without a lookup; keeping them out of
+    # the join keeps a mass of null keys from landing in one join partition.
+    keyed = curr.filter(F.col("source_record_id").isNotNull() & F.col("source").isNotNull())
+    unkeyed = curr.filter(F.col("source_record_id").isNull() | F.col("source").isNull())
+    return keyed.join(keys, ["source", "source_record_id"], "left_anti").unionByName(unkeyed)
 
 
 def novel_release_alerts(prev: DataFrame, curr: DataFrame, as_of_year: int,
