@@ -185,6 +185,22 @@ def latest_manifests(manifests: DataFrame) -> DataFrame:
             .select("harvest_id", "m.*"))
 
 
+def page_report(pages: DataFrame, feed: str) -> DataFrame:
+    """One row per distinct landed page of ``feed``: whether its body is valid
+    JSON (invalid pages are the quarantine), its record count and whether the
+    walk takes it.  Per-harvest record counts are sums over taken pages."""
+    if feed == "agra":
+        parsed, first = parse_agra_pages(pages), 1
+        stops, n = agra_stop_pages(parsed), F.size("data")
+    else:
+        parsed, first = parse_cimmyt_pages(pages), 0
+        stops, n = cimmyt_stop_pages(parsed), F.size("hits")
+    taken = (F.col("page") >= first) & (F.col("page") <= F.coalesce(F.col("stop_page"), F.lit(first - 1)))
+    return (parsed.join(stops, "harvest_id", "left")
+            .select("harvest_id", F.lit(feed).alias("feed"), "page", "valid",
+                    F.coalesce(n, F.lit(-1)).alias("n"), F.coalesce(taken, F.lit(False)).alias("taken")))
+
+
 def taken_pages(pages: DataFrame) -> DataFrame:
     """harvest_id, page, n: every page either walk takes, with its record count.
 
