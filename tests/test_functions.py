@@ -81,3 +81,16 @@ def test_record_id(spark):
     df = spark.createDataFrame([("MAIZE", None, "Alpha beta"), ("RICE", "7", "x")], "a string, b string, n string")
     got = [r[0] for r in df.select(X.record_id(["a", "b"], fallback="n", width=5)).collect()]
     assert got == ["MAIZE#Alpha", "RICE#7"]
+
+
+def test_iso_utc_ignores_session_time_zone(spark):
+    import datetime as dt
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.sql("SELECT timestamp_seconds(1767225600 + 3723) AS t")  # 2026-01-01T01:02:03Z
+            assert df.select(N.iso_utc("t")).collect()[0][0] == "2026-01-01T01:02:03+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp() == 1767225600
