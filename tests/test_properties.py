@@ -54,3 +54,16 @@ def test_digit_only_names(spark, values):
     want = [["variety_name_is_digit_only"] if v.strip() and re.fullmatch(r"\d+", v.strip())
             and all(ch.isdecimal() for ch in v.strip()) else [] for v in values]
     assert got == want
+
+
+CROPS = st.lists(st.sampled_from([" maïs", "Riz ", "MIL", "blé dur", "Soja", "straße", "  ", "", "Okra/Lady's finger",
+                                  "Pearl millet", "hybride", "Lignée", "EXTANT (VCK)", "\tTomate\n"]),
+                 min_size=30, max_size=30)
+
+
+@settings(max_examples=5, deadline=None)
+@given(CROPS)
+def test_crop_and_type_codes_match_rule(spark, values):
+    from . import brute_adapters as BA
+    assert _apply(spark, values, N.normalise_crop) == [BA.crop(v) for v in values]
+    assert _apply(spark, values, N.normalise_variety_type) == [BA.vtype(v) for v in values]
