@@ -406,3 +406,13 @@ def duplicate_records(catalogue: DataFrame) -> DataFrame:
             .filter(F.col("n_rows") > 1)
             .withColumn("identical", F.col("n_versions") == 1)
             .orderBy(F.desc("n_rows"), "source", "source_record_id"))
+
+
+def inference_audit(catalogue: DataFrame) -> DataFrame:
+    """How often each inference rule set a country: per basis, the code it
+    replaced and the code it set, with row counts, most frequent first."""
+    return (catalogue.filter(F.coalesce(F.col("country_inferred"), F.lit(False)))
+            .groupBy("inference_basis", F.col("_country_iso3_source").alias("from_iso3"),
+                     F.col("country_iso3").alias("to_iso3"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .orderBy(F.desc("n_rows"), "inference_basis", "from_iso3", "to_iso3"))
