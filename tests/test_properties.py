@@ -67,3 +67,28 @@ def test_crop_and_type_codes_match_rule(spark, values):
     from . import brute_adapters as BA
     assert _apply(spark, values, N.normalise_crop) == [BA.crop(v) for v in values]
     assert _apply(spark, values, N.normalise_variety_type) == [BA.vtype(v) for v in values]
+
+
+SEQS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
+                min_size=1, max_size=60, unique_by=lambda t: (t[0], t[1]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(SEQS, st.integers(1, 16))
+def test_blocked_fill_equals_sequential_carry(spark, rows, block):
+    """The blocked forward fill gives, for every row, the last non-null value
+    before (and at) it in its key's order, whatever the block width."""
+    from seedledger.operators.ordered import fill_forward
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    got = {(r["k"], r["o"]): (r["at"], r["before"]) for r in fill_forward(
+        fill_forward(df, ["k"], "o", "v", "at", block=block), ["k"], "o", "v", "before", block=block,
+        include_current=False).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        last = None
+        for _, o, v in sorted(r for r in rows if r[0] == k):
+            before = last
+            if v is not None:
+                last = v
+            want[(k, o)] = (last, before)
+    assert got == want
