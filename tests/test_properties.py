@@ -92,3 +92,30 @@ def test_blocked_fill_equals_sequential_carry(spark, rows, block):
                 last = v
             want[(k, o)] = (last, before)
     assert got == want
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5)), min_size=1, max_size=80))
+def test_global_rank_is_sorted_position(spark, rows):
+    from seedledger.operators.analytics import with_global_rank
+    df = spark.createDataFrame([(i, f, s) for i, (f, s) in enumerate(rows)], "i int, f string, s int")
+    got = with_global_rank(df.repartition(5), [F.asc_nulls_first("f"), F.asc("s")]).collect()
+    assert sorted(r["rank"] for r in got) == list(range(1, len(rows) + 1))
+    by_rank = [(r["f"] is not None, r["f"] or "", r["s"]) for r in sorted(got, key=lambda r: r["rank"])]
+    assert by_rank == sorted(by_rank)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.integers(0, 5)), min_size=1, max_size=50,
+                unique_by=lambda t: (t[0], t[1])), st.integers(1, 8))
+def test_running_total_equals_prefix_sum(spark, rows, block):
+    from seedledger.sources.harvest import running_total
+    df = spark.createDataFrame(rows, "h int, p int, n long")
+    got = {(r["h"], r["p"]): r["t"] for r in running_total(df, ["h"], "p", "n", "t", block=block).collect()}
+    want = {}
+    for h in {r[0] for r in rows}:
+        total = 0
+        for _, p, n in sorted(r for r in rows if r[0] == h):
+            total += n
+            want[(h, p)] = total
+    assert got == want
