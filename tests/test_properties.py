@@ -119,3 +119,20 @@ def test_running_total_equals_prefix_sum(spark, rows, block):
             total += n
             want[(h, p)] = total
     assert got == want
+
+
+CELL = st.sampled_from(["", "", "a", "b c", "1.", "x"])
+ROWS = st.lists(st.lists(CELL, min_size=0, max_size=4), min_size=1, max_size=12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(ROWS)
+def test_merge_continuations_matches_sequential_merge(spark, cells):
+    from seedledger.operators.documents import merge_continuations
+
+    from .test_documents import merge
+    df = spark.createDataFrame([(1, 1, 0, i, c) for i, c in enumerate(cells)],
+                               "doc_id long, page int, table_idx int, row_idx int, cells array<string>")
+    got = sorted((r["row_idx"], list(r["cells"])) for r in merge_continuations(df).collect())
+    want = [(i, c) for i, c in merge([(i, list(c)) for i, c in enumerate(cells)])]
+    assert got == want
