@@ -136,3 +136,50 @@ def test_merge_continuations_matches_sequential_merge(spark, cells):
     got = sorted((r["row_idx"], list(r["cells"])) for r in merge_continuations(df).collect())
     want = [(i, c) for i, c in merge([(i, list(c)) for i, c in enumerate(cells)])]
     assert got == want
+
+
+PAGE = st.one_of(st.just("missing"), st.just("invalid"),
+                 st.tuples(st.integers(0, 3), st.sampled_from([None, 0, 1, 2, 3, 4, 5, 6])))
+HARVESTS = st.lists(st.lists(PAGE, min_size=1, max_size=6), min_size=1, max_size=4)
+
+
+@settings(max_examples=8, deadline=None)
+@given(HARVESTS)
+def test_paged_walk_matches_sequential_walk(spark, harvests):
+    import datetime as dt
+    import json
+
+    from seedledger.sources import harvest as H
+    rows, want = [], []
+    for h, pages in enumerate(harvests):
+        bodies = {}
+        for n, spec in enumerate(pages, start=1):
+            if spec == "missing":
+                continue
+            if spec == "invalid":
+                bodies[n] = '{"filterdata": {"data": ['
+            else:
+                k, last = spec
+                fd = {"data": [{"id": n * 10 + i} for i in range(k)]}
+                if last is not None:
+                    fd["last_page"] = last
+                bodies[n] = json.dumps({"filterdata": fd})
+        for n, b in bodies.items():
+            rows.append((f"h{h}", "agra", n, b, dt.datetime(2026, 1, 1)))
+        n = 1
+        while n in bodies:
+            try:
+                fd = json.loads(bodies[n])["filterdata"]
+            except ValueError:
+                break
+            if not fd["data"]:
+                break
+            want += [(f"h{h}", n, i) for i in range(len(fd["data"]))]
+            if n >= (fd.get("last_page") or 1):
+                break
+            n += 1
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "harvest_id string, feed string, page int, body string, landed_at timestamp")
+    got = sorted((r["harvest_id"], r["page"], r["pos"]) for r in H.flatten_agra_pages(df).collect())
+    assert got == sorted(want)
