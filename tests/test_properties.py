@@ -183,3 +183,50 @@ def test_paged_walk_matches_sequential_walk(spark, harvests):
     df = spark.createDataFrame(rows, "harvest_id string, feed string, page int, body string, landed_at timestamp")
     got = sorted((r["harvest_id"], r["page"], r["pos"]) for r in H.flatten_agra_pages(df).collect())
     assert got == sorted(want)
+
+
+HIT_PAGE = st.one_of(st.just("missing"), st.just("invalid"),
+                     st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 12))))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(HIT_PAGE, min_size=1, max_size=6), min_size=1, max_size=4))
+def test_search_walk_matches_sequential_walk(spark, harvests):
+    import datetime as dt
+    import json
+
+    from seedledger.sources import harvest as H
+    rows, want = [], []
+    for h, pages in enumerate(harvests):
+        bodies = {}
+        for n, spec in enumerate(pages):
+            if spec == "missing":
+                continue
+            if spec == "invalid":
+                bodies[n] = '{"hits": ['
+            else:
+                k, nb = spec
+                body = {"hits": [{"techID": f"T{n}-{i}"} for i in range(k)]}
+                if nb is not None:
+                    body["nbHits"] = nb
+                bodies[n] = json.dumps(body)
+        for n, b in bodies.items():
+            rows.append((f"c{h}", "cimmyt_maize", n, b, dt.datetime(2026, 1, 1)))
+        n, taken = 0, 0
+        while n in bodies:
+            try:
+                body = json.loads(bodies[n])
+            except ValueError:
+                break
+            if not body["hits"]:
+                break
+            want += [(f"c{h}", n, i) for i in range(len(body["hits"]))]
+            taken += len(body["hits"])
+            if taken >= (body.get("nbHits") or 0):
+                break
+            n += 1
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "harvest_id string, feed string, page int, body string, landed_at timestamp")
+    got = sorted((r["harvest_id"], r["page"], r["pos"]) for r in H.flatten_cimmyt_hits(df).collect())
+    assert got == sorted(want)
