@@ -230,3 +230,19 @@ def test_search_walk_matches_sequential_walk(spark, harvests):
     df = spark.createDataFrame(rows, "harvest_id string, feed string, page int, body string, landed_at timestamp")
     got = sorted((r["harvest_id"], r["page"], r["pos"]) for r in H.flatten_cimmyt_hits(df).collect())
     assert got == sorted(want)
+
+
+FACET_TOKEN = st.sampled_from(["Region > Eastern Africa", " Trait > Drought ", "Trait > Striga", "Trait > a, b",
+                               "Product Type > Single-cross hybrid", "Year announced > 2019", "noise",
+                               "Germplasm > CML", " Note > x > y", ""])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.lists(FACET_TOKEN, max_size=6).map(",".join),
+                          st.sampled_from([None, "", "  Early maize ", "Late"])), min_size=1, max_size=20))
+def test_facet_notes_match_rule(spark, rows):
+    from seedledger.functions import facets as FC
+    df = spark.createDataFrame([(i, c, d) for i, (c, d) in enumerate(rows)], "i int, c string, d string")
+    got = [r["n"] for r in df.select("i", FC.facet_notes("d", FC.parse_facets("c")).alias("n"))
+           .orderBy("i").collect()]
+    assert got == [brute.facet_notes(d, c) for c, d in rows]
