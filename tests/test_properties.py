@@ -246,3 +246,20 @@ def test_facet_notes_match_rule(spark, rows):
     got = [r["n"] for r in df.select("i", FC.facet_notes("d", FC.parse_facets("c")).alias("n"))
            .orderBy("i").collect()]
     assert got == [brute.facet_notes(d, c) for c, d in rows]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.sampled_from(["A", "B", "C", ""]), max_size=5),
+                          st.lists(st.sampled_from(["1", "2", "", "x"]), max_size=5)), min_size=1, max_size=15))
+def test_zip_entries_behaves_like_dict_of_pairs(spark, rows):
+    from seedledger.operators.documents import zip_entries
+    df = spark.createDataFrame([(i, h, c) for i, (h, c) in enumerate(rows)], "i int, h array<string>, c array<string>")
+    got = [[tuple(e) for e in r["e"]] for r in df.select("i", zip_entries(F.col("h"), F.col("c")).alias("e"))
+           .orderBy("i").collect()]
+    want = []
+    for h, c in rows:
+        d = {}
+        for k, v in zip(h, c):
+            d[k] = v
+        want.append(list(d.items()))
+    assert got == want
