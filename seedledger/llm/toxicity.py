@@ -25,8 +25,8 @@ from seedledger.llm.storage import stored
 MAX_LABELLED = 200_000
 # Lengths (UTF-8 bytes) of the beginnings of words that carry weights.
 BEGINNINGS = (4, 5, 6, 7, 8)
-# Weight of the corpus prior, in words.
-PRIOR_WORDS = 10_000.0
+# Weight of the corpus prior, as a share of the labelled counts.
+PRIOR_SHARE = 0.005
 # A beginning marks toxic text from this weight on, if its counts differ from those of
 # other documents by this many standard deviations (root of the likelihood ratio).
 MIN_WEIGHT, MIN_DEVIATION = 2.5, 5.0
@@ -118,16 +118,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         *[F.sum(c).alias(c) for c in ("n_all", "n_toxic", "n_other")])
     counts = stored(counts)
     n_all, n_toxic, n_other = [n or 0 for n in counts.agg(F.sum("n_all"), F.sum("n_toxic"), F.sum("n_other")).first()]
-    prior = F.col("n_all") * (PRIOR_WORDS / max(n_all, 1))
+    weight_of_prior = max(1.0, PRIOR_SHARE * (n_toxic + n_other))
+    prior = F.col("n_all") * (weight_of_prior / max(n_all, 1))
     toxic, other = F.col("n_toxic") + prior, F.col("n_other") + prior
-    weight = F.log(toxic / (n_toxic + PRIOR_WORDS)) - F.log(other / (n_other + PRIOR_WORDS))
+    weight = F.log(toxic / (n_toxic + weight_of_prior)) - F.log(other / (n_other + weight_of_prior))
     # Expected counts if labels had nothing to do with the word.
     both = (F.col("n_toxic") + F.col("n_other")) / max(n_toxic + n_other, 1)
     ratio = 2 * (F.col("n_toxic") * F.log(F.col("n_toxic") / (both * max(n_toxic, 1)))
                  + F.coalesce(F.col("n_other") * F.log(F.nullif("n_other", F.lit(0)) / (both * max(n_other, 1))), F.lit(0.0)))
     found = (counts.where("n_toxic > 1").withColumn("weight", weight)
              .where((F.col("weight") >= MIN_WEIGHT) & (ratio >= MIN_DEVIATION ** 2))
-             .select("start", "weight", (other / (n_other + PRIOR_WORDS)).alias("share")).collect())
+             .select("start", "weight", (other / (n_other + weight_of_prior)).alias("share")).collect())
     weights = {bytes(r.start): r.weight for r in found}
     model = ToxicityModel(weights, _scale(weights, {bytes(r.start): r.share for r in found}))
     return _calibrate(model, marked.where("toxic is not null"))
