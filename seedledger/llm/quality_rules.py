@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedledger.llm.storage import stored
+
 SPACE = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#*$%&|<>"
 UTF8_CONTINUATION = bytes(range(0x80, 0xC0))
@@ -123,10 +125,11 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``text``, ``lang`` and ``source``; null languages and sources
     form groups of their own.  Null and empty texts have no words and fail.
     Repeated rows are judged alike, and an empty table gives an empty result.
-    The texts are read twice: once to learn the limits, once to apply them.
+    The texts are read twice: once to learn the limits, once to apply them.  The limits
+    are stored first, so that Spark sees how small they are and leaves the texts in place.
     """
     measured = docs.select(F.struct(*docs.columns).alias("row"), "lang", "source", measures(F.col("text")).alias("m"))
-    limits = learn_limits(measured.select("lang", "source", "m"))
+    limits = stored(learn_limits(measured.select("lang", "source", "m")))
     return judge(measured, limits).drop("lang", "source")
 
 
