@@ -101,10 +101,18 @@ def prefix(c: Column | str, n: int) -> Column:
     return F.substring(F.coalesce(col_(c), F.lit("")), 1, n)
 
 
-def record_id(parts: list[Column | str], fallback: Column | str | None = None, width: int = 30) -> Column:
+def is_json(text: Column | str) -> Column:
+    """True where the text is exactly one JSON value, of any size (null: false).
+
+    As the only element of an array, it can have no trailing text and no second value.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1, F.lit(False))
+
+
+def record_id(parts: list[Column | str], fallback: Column | str | None = None) -> Column:
     """``#``-joined key parts; a null part is ''.  With ``fallback``, an empty
-    last part is replaced by the first ``width`` characters of the fallback."""
+    last part is replaced by the whole fallback, so different names keep different ids."""
     cols = [F.coalesce(col_(p), F.lit("")) for p in parts]
     if fallback is not None:
-        cols[-1] = F.coalesce(F.nullif(cols[-1], F.lit("")), prefix(fallback, width))
+        cols[-1] = F.coalesce(F.nullif(cols[-1], F.lit("")), col_(fallback), F.lit(""))
     return F.concat_ws("#", *cols)

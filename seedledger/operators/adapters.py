@@ -292,7 +292,7 @@ def adapt_wiews(feed: DataFrame, run_ts: str | None = None, with_raw: bool = Fal
     iso3 = X.strip_to_null(F.upper(F.col("country_iso3")))
     cultivar = X.strip_or_empty("cultivar_name")
     year = N.parse_year(X.first_non_empty("year_of_release", "year_of_registration"))
-    fallback_id = F.concat(F.coalesce(iso3, F.lit("?")), F.lit("#"), X.prefix(cultivar, 30))
+    fallback_id = F.concat(F.coalesce(iso3, F.lit("?")), F.lit("#"), cultivar)
     cols = {
         **_provenance("wiews_indicator40", run_ts),
         "source_record_id": F.concat(F.lit("WIEWS#"), F.coalesce(_nz("answer_id"), fallback_id)),

@@ -396,11 +396,11 @@ def preserve_document_sources(prev: DataFrame, sources: list[str] | None = None)
 def duplicate_records(catalogue: DataFrame) -> DataFrame:
     """Record keys (source, source_record_id) held by more than one row.
 
-    ``n_versions`` counts distinct row contents under the key (by a 64-bit
-    hash of all columns): 1 means plain repeats of one row, more means the
+    ``n_versions`` counts distinct row contents under the key (by a digest
+    of all columns, nulls included): 1 means plain repeats of one row, more means the
     key collides across different records.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in catalogue.columns])
+    row_hash = F.sha2(F.to_json(F.struct(*catalogue.columns), {"ignoreNullFields": "false"}), 256)
     return (catalogue.groupBy("source", "source_record_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row_hash).alias("n_versions"))
             .filter(F.col("n_rows") > 1)

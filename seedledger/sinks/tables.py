@@ -33,6 +33,7 @@ def create_catalogue_table(spark: SparkSession, name: str, location: str | None
 
 def apply_comments(spark: SparkSession, name: str) -> None:
     """(Re)attach the column comments, e.g. after the schema was replaced."""
+    spark.sql(f"COMMENT ON TABLE {_ident(name)} IS {_sql_string(TABLE_COMMENT)}")
     for c in CATALOGUE_COLUMNS:
         spark.sql(f"ALTER TABLE {_ident(name)} ALTER COLUMN `{c}` COMMENT {_sql_string(COLUMN_COMMENTS[c])}")
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import is_json
 from ..schema import AGRA_RECORD_FIELDS, CIMMYT_HIT_FIELDS
 
 _CORRUPT = "_corrupt"
@@ -54,7 +55,7 @@ def _parse_fields(pages: DataFrame, feed: str, schema: T.StructType, fields) ->
     pages and no body is parsed twice.
     """
     j = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    valid = j.isNotNull() & j[_CORRUPT].isNull()
+    valid = j.isNotNull() & j[_CORRUPT].isNull() & is_json("body")
     kept = F.struct(valid.alias("valid"), *[c.alias(n) for n, c in fields(j).items()])
     parsed = (pages.filter(F.col("feed") == F.lit(feed))
               .select("harvest_id", "page", "landed_at", kept.alias("p")))
@@ -171,8 +172,7 @@ def all_agra_records(pages: DataFrame) -> DataFrame:
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Landed pages whose body is not valid JSON, kept aside for inspection."""
-    ok = F.try_parse_json("body").isNotNull()
-    return pages.filter(~ok).select("harvest_id", "feed", "page", "landed_at",
+    return pages.filter(~is_json("body")).select("harvest_id", "feed", "page", "landed_at",
                                     F.length("body").alias("body_chars"))
 
 

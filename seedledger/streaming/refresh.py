@@ -8,8 +8,9 @@ adapts that harvest's records, runs inference and flags over them (both are
 row-local, so other feeds' rows are unaffected) and replaces only that
 feed's partition.  A batch therefore costs the size of the refreshed feed,
 not of the catalogue.  Half a harvest never replaces a feed, because only
-finished manifests trigger, and a replayed batch rewrites the same
-partition from the same inputs.
+finished manifests trigger.  The store remembers the harvest each feed came
+from: an older one that arrives late is skipped, and a replayed batch rewrites
+the same partition from the same inputs.
 """
 
 from __future__ import annotations
@@ -51,17 +52,34 @@ def refreshed_rows(pages: DataFrame, harvests: DataFrame, feeds: list[str], run_
     return to_catalogue(coerce_types(Q.infer_and_flag(out)))
 
 
+APPLIED = "feed string, completed_at timestamp, harvest_id string"
+
+
+def applied_harvests(spark: SparkSession, store: str) -> DataFrame:
+    """The harvests that the store's feeds were refreshed from so far."""
+    path = f"{store.rstrip('/')}-applied"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+    return spark.read.schema(APPLIED).parquet(path) if exists else spark.createDataFrame([], APPLIED)
+
+
 def make_batch_handler(spark: SparkSession, pages: DataFrame, store: str, run_ts: str | None = None):
     """The ``foreachBatch`` function of the refresh stream."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
         done = H.latest_manifests(manifests).filter(F.col("completed_at").isNotNull())
         picked = (done.filter(F.col("feed").isin(list(FEED_ADAPTERS))).groupBy("feed")
-                  .agg(F.max_by("harvest_id", F.struct("completed_at", "harvest_id")).alias("harvest_id")))
-        rows = picked.collect()  # at most one row per API feed
+                  .agg(F.max(F.struct(F.col("completed_at").cast("timestamp").alias("completed_at"), "harvest_id")).alias("h")))
+        newest = applied_harvests(spark, store).groupBy(F.col("feed").alias("of")).agg(
+            F.max(F.struct("completed_at", "harvest_id")).alias("last"))
+        due = (picked.join(newest, F.col("feed") == F.col("of"), "left")
+               .where(F.col("last").isNull() | (F.col("h") >= F.col("last"))).select("feed", "h.*"))
+        rows = due.collect()  # at most one row per API feed
         if not rows:
             return
         harvests = spark.createDataFrame([(r["harvest_id"],) for r in rows], "harvest_id string")
         write_feeds(refreshed_rows(pages, harvests, [r["feed"] for r in rows], run_ts), store)
+        applied = spark.createDataFrame([tuple(r) for r in rows], APPLIED)
+        applied.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}-applied")
     return handle
 
 

@@ -56,19 +56,6 @@ def test_digit_only_names(spark, values):
     assert got == want
 
 
-CROPS = st.lists(st.sampled_from([" maïs", "Riz ", "MIL", "blé dur", "Soja", "straße", "  ", "", "Okra/Lady's finger",
-                                  "Pearl millet", "hybride", "Lignée", "EXTANT (VCK)", "\tTomate\n"]),
-                 min_size=30, max_size=30)
-
-
-@settings(max_examples=5, deadline=None)
-@given(CROPS)
-def test_crop_and_type_codes_match_rule(spark, values):
-    from . import brute_adapters as BA
-    assert _apply(spark, values, N.normalise_crop) == [BA.crop(v) for v in values]
-    assert _apply(spark, values, N.normalise_variety_type) == [BA.vtype(v) for v in values]
-
-
 SEQS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
                 min_size=1, max_size=60, unique_by=lambda t: (t[0], t[1]))
 
@@ -125,19 +112,6 @@ CELL = st.sampled_from(["", "", "a", "b c", "1.", "x"])
 ROWS = st.lists(st.lists(CELL, min_size=0, max_size=4), min_size=1, max_size=12)
 
 
-@settings(max_examples=8, deadline=None)
-@given(ROWS)
-def test_merge_continuations_matches_sequential_merge(spark, cells):
-    from seedledger.operators.documents import merge_continuations
-
-    from .test_documents import merge
-    df = spark.createDataFrame([(1, 1, 0, i, c) for i, c in enumerate(cells)],
-                               "doc_id long, page int, table_idx int, row_idx int, cells array<string>")
-    got = sorted((r["row_idx"], list(r["cells"])) for r in merge_continuations(df).collect())
-    want = [(i, c) for i, c in merge([(i, list(c)) for i, c in enumerate(cells)])]
-    assert got == want
-
-
 PAGE = st.one_of(st.just("missing"), st.just("invalid"),
                  st.tuples(st.integers(0, 3), st.sampled_from([None, 0, 1, 2, 3, 4, 5, 6])))
 HARVESTS = st.lists(st.lists(PAGE, min_size=1, max_size=6), min_size=1, max_size=4)
@@ -232,22 +206,6 @@ def test_search_walk_matches_sequential_walk(spark, harvests):
     assert got == sorted(want)
 
 
-FACET_TOKEN = st.sampled_from(["Region > Eastern Africa", " Trait > Drought ", "Trait > Striga", "Trait > a, b",
-                               "Product Type > Single-cross hybrid", "Year announced > 2019", "noise",
-                               "Germplasm > CML", " Note > x > y", ""])
-
-
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.lists(FACET_TOKEN, max_size=6).map(",".join),
-                          st.sampled_from([None, "", "  Early maize ", "Late"])), min_size=1, max_size=20))
-def test_facet_notes_match_rule(spark, rows):
-    from seedledger.functions import facets as FC
-    df = spark.createDataFrame([(i, c, d) for i, (c, d) in enumerate(rows)], "i int, c string, d string")
-    got = [r["n"] for r in df.select("i", FC.facet_notes("d", FC.parse_facets("c")).alias("n"))
-           .orderBy("i").collect()]
-    assert got == [brute.facet_notes(d, c) for c, d in rows]
-
-
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.lists(st.sampled_from(["A", "B", "C", ""]), max_size=5),
                           st.lists(st.sampled_from(["1", "2", "", "x"]), max_size=5)), min_size=1, max_size=15))

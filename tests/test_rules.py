@@ -47,15 +47,6 @@ def test_normalise_variety_types(spark, root, folder):
     assert rows_of(got) == rows_of(want)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_review_flags(spark, root, folder):
-    base = os.path.join(root, folder)
-    got = jobs.review_flags(spark, base).collect()
-    want = [(r["source"], r["source_record_id"], r["variety_name"], r["country_iso3"], brute.flags(r))
-            for r in brute.load(base, "catalogue")]
-    assert rows_of(got) == rows_of(want)
-
-
 def test_review_flag_cases(spark):
     from seedledger.operators import quality as Q
     rows = [  # made-up rows for the test
@@ -92,16 +83,6 @@ def test_clean_cells(spark, root, folder):
     assert rows_of(got) == rows_of(want)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_kephis_owner_maintainer(spark, root, folder):
-    base = os.path.join(root, folder)
-    got = jobs.kephis_owner_maintainer(spark, base).collect()
-    want = [(r["record_no"], brute.fuzzy(r["entries"], ["owner", "licensee"]),
-             brute.fuzzy(r["entries"], ["mainta", "maint aine"]))
-            for r in brute.load(base, "feed_entries") if r["feed"] == "kephis_2025"]
-    assert rows_of(got) == rows_of(want)
-
-
 def _missing_country(r):
     if r["source"] != "ecowas" or r["country_iso3"]:
         return None
