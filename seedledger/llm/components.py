@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedledger.llm.storage import checkpointed
+
 
 def _least_neighbour(links: DataFrame, emit: str) -> DataFrame:
     """Joins each link ``(u, v)`` with ``m``, the least of ``u`` and its neighbours.
@@ -29,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         both = state.unionByName(state.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _least_neighbour(both, "if(v > u, array(struct(v as u, m as v)), array())").where("u != v").distinct()
         small = _least_neighbour(large, "array(struct(v as u, m as v), struct(u, m as v))").where("u != v").distinct()
-        state = small.checkpoint()
+        state = checkpointed(small)
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             return state.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedledger.llm.phrases import find_phrases, search_tables
+from seedledger.llm.storage import checkpointed
 
 WINDOW = 13
 # Largest text volume (UTF-8 bytes) of the items that one broadcast holds.
@@ -104,7 +105,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 _merge_spans(F.concat("found.spans", "new.spans")).alias("spans"),
                 F.array_sort(F.array_union("found.items", "new.items")).alias("items")).alias("found"))
         if n_blocks > 1:
-            out = out.checkpoint()
+            out = checkpointed(out)
     return out
 
 

@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seedledger.llm.storage import checkpointed
+
 # Documents settled together in one block, on average.
 BLOCK = 512
 MOST_COPIES = 3
@@ -104,17 +106,16 @@ def round_fractions(items: DataFrame, seed: int, block: int = BLOCK) -> DataFram
     open item is drawn by its probability.
     """
     is_open = ~F.col("p").isin(0.0, 1.0)
-    settled, most = items.where(~is_open), None
-    items = items.where(is_open)
-    while most != 1:
-        if most is None:
-            largest = items.groupBy("source").count().agg(F.max("count")).first()[0] or 1
-            most = largest
+    settled, items = items.where(~is_open), items.where(is_open)
+    most = items.groupBy("source").count().agg(F.max("count")).first()[0] or 1
+    done = False
+    while not done:
         most = math.ceil(most / block)
+        done = most == 1
         spot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(most))
-        level = (items.groupBy("source", spot.alias("spot"))
-                 .agg(F.collect_list(F.struct("size", "doc_id", "n", "extra", "p")).alias("items"))
-                 .select("source", F.inline(_settle(F.col("items"), seed))).checkpoint())
+        level = checkpointed(items.groupBy("source", spot.alias("spot"))
+                             .agg(F.collect_list(F.struct("size", "doc_id", "n", "extra", "p")).alias("items"))
+                             .select("source", F.inline(_settle(F.col("items"), seed))))
         settled = settled.unionByName(level.where(~is_open))
         items = level.where(is_open)
     last = items.withColumn("p", (_draw(seed, F.col("doc_id"), F.col("size")) < F.col("p")).cast("double"))
@@ -134,11 +135,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], seed: int = 0,
     form one source, null ids are told apart by size only, and an empty table gives
     an empty plan.  The same rows give the same plan.
     """
-    rows = (docs.select("source", F.col("doc_id").cast("long").alias("doc_id"), word_count(F.col("text")).alias("size"))
-            .groupBy("source", "doc_id", "size").agg(F.count("*").alias("n")).checkpoint())
+    sized = docs.select("source", F.col("doc_id").cast("long").alias("doc_id"), word_count(F.col("text")).alias("size"))
+    rows = checkpointed(sized.groupBy("source", "doc_id", "size").agg(F.count("*").alias("n")))
     sources = rows.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = share_budget(cycle_weights(sources, weights), most_copies)
-    sources = sources.withColumn("ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))).checkpoint()
+    sources = checkpointed(
+        sources.withColumn("ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
     named = sources.withColumnRenamed("source", "of_source")
     parts = F.col("n") * (F.col("ratio") - F.floor("ratio"))
     items = rows.join(named, F.col("source").eqNullSafe(F.col("of_source"))).select(

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seedledger.session import work_dir
+from seedledger.session import checkpoint_dir, work_dir
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -23,3 +23,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cuts the lineage with a checkpoint in the session's folder."""
+    checkpoint_dir(df.sparkSession)  # a local session without a folder gets one
+    return df.checkpoint()
