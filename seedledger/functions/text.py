@@ -96,11 +96,6 @@ def collapse_whitespace(c: Column | str) -> Column:
     return strip(F.regexp_replace(col_(c), WHITESPACE_CLASS + "+", " "))
 
 
-def prefix(c: Column | str, n: int) -> Column:
-    """The first ``n`` characters (null as '')."""
-    return F.substring(F.coalesce(col_(c), F.lit("")), 1, n)
-
-
 def is_json(text: Column | str) -> Column:
     """True where the text is exactly one JSON value, of any size (null: false).
 

@@ -79,8 +79,8 @@ def test_labels_and_lines(spark):
 
 def test_record_id(spark):
     df = spark.createDataFrame([("MAIZE", None, "Alpha beta"), ("RICE", "7", "x")], "a string, b string, n string")
-    got = [r[0] for r in df.select(X.record_id(["a", "b"], fallback="n", width=5)).collect()]
-    assert got == ["MAIZE#Alpha", "RICE#7"]
+    got = [r[0] for r in df.select(X.record_id(["a", "b"], fallback="n")).collect()]
+    assert got == ["MAIZE#Alpha beta", "RICE#7"]
 
 
 def test_iso_utc_ignores_session_time_zone(spark):
