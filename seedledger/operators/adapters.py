@@ -11,7 +11,7 @@ Conventions shared by all adapters:
   query's own ``current_timestamp`` is used (one value per query).
 * Missing ``crop``, ``variety_name`` and type codes are ``''``; most other
   missing fields are null.
-* ``with_raw=True`` adds ``raw``, the record as JSON text.
+* ``with_raw=True`` adds ``raw``, the whole source record as ordered key/value entries.
 """
 
 from __future__ import annotations
@@ -82,8 +82,7 @@ def adapt_agra(records: DataFrame, run_ts: str | None = None, with_raw: bool = F
         "ecology": _nz("regions"),
         "notes": _nz("allspecialattributes"),
     }
-    raw = F.to_json(F.struct(*[c for c in records.columns if c not in ("harvest_id", "page", "pos")]))
-    return _canonical(records, cols, raw if with_raw else None)
+    return _canonical(records, cols, _raw_columns(records) if with_raw else None)
 
 
 def adapt_ppvfra(feed: DataFrame, run_ts: str | None = None, with_raw: bool = False) -> DataFrame:
@@ -102,7 +101,7 @@ def adapt_ppvfra(feed: DataFrame, run_ts: str | None = None, with_raw: bool = Fa
         "release_status": N.status_from_application("PresentStatus"),
         "notes": _nz("RemarksforApplicant"),
     }
-    return _canonical(feed, cols, F.to_json(F.struct(*feed.columns)) if with_raw else None)
+    return _canonical(feed, cols, _raw_columns(feed) if with_raw else None)
 
 
 def _entry(key: str) -> Column:
@@ -120,7 +119,13 @@ def _entries_feed(entries: DataFrame, feed: str) -> DataFrame:
 
 
 def _raw_entries() -> Column:
-    return F.to_json(F.col("entries"))
+    return E.distinct_keys(F.filter("entries", lambda e: e["key"].isNotNull()))
+
+
+def _raw_columns(records: DataFrame) -> Column:
+    """The record's columns as entries, without its place in a harvest."""
+    return F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
+                     for c in records.columns if c not in ("harvest_id", "page", "pos")])
 
 
 def adapt_nacgrab(entries: DataFrame, run_ts: str | None = None, with_raw: bool = False) -> DataFrame:
@@ -274,8 +279,7 @@ def adapt_cimmyt(hits: DataFrame, run_ts: str | None = None, with_raw: bool = Fa
         "notes": FC.facet_notes("descriptionTruncated", F.col("_facets")),
         "source_url": F.coalesce(_nz("Url"), F.lit(vocab.SOURCE_URLS["cimmyt_maize"])),
     }
-    raw_cols = [c for c in hits.columns if c not in ("harvest_id", "page", "pos")]
-    return _canonical(h, cols, F.to_json(F.struct(*raw_cols)) if with_raw else None)
+    return _canonical(h, cols, _raw_columns(hits) if with_raw else None)
 
 
 def labelled_notes(labels: list[tuple[str, str]]) -> Column:
@@ -306,7 +310,7 @@ def adapt_wiews(feed: DataFrame, run_ts: str | None = None, with_raw: bool = Fal
         "release_status": N.status_from_year(year, "released", "registered"),
         "notes": labelled_notes(vocab.WIEWS_NOTE_COLUMNS),
     }
-    return _canonical(feed, cols, F.to_json(F.struct(*feed.columns)) if with_raw else None)
+    return _canonical(feed, cols, _raw_columns(feed) if with_raw else None)
 
 
 def adapt_ecowas(entries: DataFrame, run_ts: str | None = None, with_raw: bool = False,
@@ -336,23 +340,32 @@ def adapt_ecowas(entries: DataFrame, run_ts: str | None = None, with_raw: bool =
     return _canonical(rows, cols, _raw_entries() if with_raw else None)
 
 
-# Aux bridge tables: 12 columns, three with other names.
+# Bridge tables of a companion tool: 12 columns, three with other names.
 AUX_RENAMES = {"release_year": "year_release", "breeder_org": "breeder", "traits": "notes"}
+AUX_RAW = "source_record_id string, status string"
 
 
-def adapt_aux(df: DataFrame, run_ts: str | None = None) -> DataFrame:
-    """A 12-column bridge table: rename its columns, upper-case and alias the crop."""
+def adapt_aux(df: DataFrame, run_ts: str | None = None, raw_schema: str = AUX_RAW) -> DataFrame:
+    """A 12-column bridge table: rename its columns, upper-case and alias the crop,
+    and parse ``raw_record``, the JSON text of an object, as ``raw``.
+
+    Empty cells are null, except in ``crop`` and ``variety_name``, where they are ''.
+    ``raw`` is null where the text is not one valid JSON object.
+    """
     for old, new in AUX_RENAMES.items():
         if old in df.columns:
             df = df.withColumnRenamed(old, new)
-    cols = {c: F.col(c) for c in ADAPTED_COLUMNS if c in df.columns}
-    if "crop" in cols:
-        cols["crop"] = N.normalise_crop("crop")
+    cols = {c: _nz(F.col(c).cast("string")) for c in ADAPTED_COLUMNS if c in df.columns}
+    cols["crop"] = N.normalise_crop("crop") if "crop" in cols else F.lit("")
+    cols["variety_name"] = F.coalesce(cols.get("variety_name", F.lit("")), F.lit(""))
     if "year_release" in cols:
-        cols["year_release"] = F.col("year_release").try_cast("int")
-    if "retrieved_at" not in cols:
-        cols["retrieved_at"] = run_stamp(run_ts)
-    raw = F.col("raw_record") if "raw_record" in df.columns else None
+        cols["year_release"] = cols["year_release"].try_cast("int")
+    cols.setdefault("retrieved_at", run_stamp(run_ts))
+    raw = None
+    if "raw_record" in df.columns:
+        text = F.col("raw_record")
+        is_object = X.is_json(text) & F.json_object_keys(text).isNotNull()
+        raw = F.when(is_object, F.from_json(text, raw_schema))
     return _canonical(df, cols, raw)
 
 

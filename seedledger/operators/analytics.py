@@ -416,3 +416,51 @@ def inference_audit(catalogue: DataFrame) -> DataFrame:
                      F.col("country_iso3").alias("to_iso3"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .orderBy(F.desc("n_rows"), "inference_basis", "from_iso3", "to_iso3"))
+
+
+def merge_varieties(catalogue: DataFrame) -> DataFrame:
+    """One row per variety of a crop in a country, across registers and spellings.
+
+    Names match by their letters and digits in upper case.  Rows are counted per
+    spelling first, so a variety with many records moves few rows.
+    """
+    match_name = F.regexp_replace(F.upper("variety_name"), r"[^\p{L}\p{Nd}]", "")
+    key = ["country_iso3", "crop", "match_name"]
+    spelt = (catalogue.withColumn("match_name", match_name).filter(F.col("match_name") != "")
+             .groupBy(*key, "variety_name")
+             .agg(F.count("*").alias("n"), F.collect_set("source").alias("in"),
+                  F.min("year_release").alias("first"), F.max("year_release").alias("last")))
+    return (spelt.groupBy(*key)
+            .agg(F.min_by("variety_name", F.struct(-F.col("n"), "variety_name")).alias("variety_name"),
+                 F.array_sort(F.collect_list("variety_name")).alias("spellings"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("in")))).alias("sources"),
+                 F.sum("n").alias("n_records"), F.min("first").alias("first_year"), F.max("last").alias("last_year")))
+
+
+def build_changes(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ("retrieved_at",)) -> DataFrame:
+    """Records added, removed or changed between two builds, and in which columns.
+
+    A record is all rows of one (source, source_record_id); a column changed if it holds
+    another set of values for it.  Only the records with a row that the other build lacks
+    are compared value by value, and no record's rows are gathered in one place.
+    """
+    key = ["source", "source_record_id"]
+    columns = [c for c in after.columns if c not in (*key, *ignore)]
+    both = (before.select(*key, *columns, F.lit(1).alias("side"))
+            .unionByName(after.select(*key, *columns, F.lit(2).alias("side"))))
+    rows = both.groupBy(*key, *columns).agg(F.bit_or("side").alias("side"))
+    suspects = rows.filter("side < 3").select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).cast("string").alias("value"))
+                      for i, c in enumerate(columns)])
+    values = (rows.join(suspects, same, "left_semi").select(*key, "side", F.inline(cells))
+              .groupBy(*key, "at", "value").agg(F.bit_or("side").alias("side")))
+    found = values.groupBy(*key).agg(F.bit_or("side").alias("sides"),
+                                     F.array_sort(F.collect_set(F.when(F.col("side") < 3, F.col("at")))).alias("at"))
+    names = F.array(*[F.lit(c) for c in columns])
+    changed = F.when(F.col("sides") == 3, F.transform("at", lambda i: F.get(names, i)))
+    return (found.filter((F.col("sides") < 3) | (F.size("at") > 0))
+            .select(*key, F.element_at(F.array(F.lit("removed"), F.lit("added"), F.lit("changed")), F.col("sides")).alias("change"),
+                    F.coalesce(changed, F.array().cast("array<string>")).alias("changed_columns")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import vocab
 from ..operators import adapters as A
+from ..operators import documents as D
 from ..operators import quality as Q
 from ..schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA
 from ..sources import harvest as H
@@ -25,10 +26,21 @@ HARVEST_FEEDS = ("agra", "cimmyt_maize")
 
 
 def latest_landed_harvests(pages: DataFrame) -> DataFrame:
-    """Per feed, the harvest whose pages landed last (one row per feed)."""
-    per = pages.groupBy("feed", "harvest_id").agg(F.max("landed_at").alias("_at"))
-    return (per.groupBy("feed").agg(F.max_by("harvest_id", F.struct("_at", "harvest_id")).alias("harvest_id"))
-            .select("harvest_id"))
+    """feed, harvest_id: per feed, the harvest with the latest new page.
+
+    A page that lands again counts at its first landing, so a repeated page does not
+    bring an old harvest back.
+    """
+    first = pages.groupBy("feed", "harvest_id", "page").agg(F.min("landed_at").alias("_at"))
+    per = first.groupBy("feed", "harvest_id").agg(F.max("_at").alias("_at"))
+    return per.groupBy("feed").agg(F.max_by("harvest_id", F.struct("_at", "harvest_id")).alias("harvest_id"))
+
+
+def harvests_to_build(pages: DataFrame, manifests: DataFrame) -> DataFrame:
+    """feed, harvest_id: the latest finished harvest of each feed; a feed without one
+    starts from the pages landed so far."""
+    finished = latest_complete_harvests(manifests, with_feed=True)
+    return finished.unionByName(latest_landed_harvests(pages).join(finished.select("feed"), "feed", "left_anti"))
 
 
 def latest_complete_harvests(manifests: DataFrame, with_feed: bool = False) -> DataFrame:
@@ -40,8 +52,11 @@ def latest_complete_harvests(manifests: DataFrame, with_feed: bool = False) -> D
 
 
 def pages_of(pages: DataFrame, harvests: DataFrame) -> DataFrame:
-    """Landed pages of the chosen harvests (a semi join on the harvest id)."""
-    return pages.join(harvests, "harvest_id", "left_semi")
+    """Landed pages of the chosen harvests.
+
+    There is one harvest a feed, so their ids are fetched once and filter the scan.
+    """
+    return pages.filter(F.col("harvest_id").isin([r["harvest_id"] for r in harvests.collect()]))
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:
@@ -52,13 +67,13 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def to_catalogue(df: DataFrame) -> DataFrame:
-    """The 22 catalogue columns in table order, with their declared types."""
+def to_catalogue(df: DataFrame, *more: str) -> DataFrame:
+    """The 22 catalogue columns in table order, with their declared types, then ``more``."""
     cols = []
     for c in CATALOGUE_COLUMNS:
         expr = F.col(c) if c in df.columns else F.lit(None)
         cols.append(expr.cast(_TYPES[c]).alias(c))
-    return df.select(*cols)
+    return df.select(*cols, *more)
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
@@ -67,34 +82,44 @@ def coerce_types(df: DataFrame) -> DataFrame:
             .withColumn("country_inferred", F.coalesce(F.col("country_inferred"), F.lit(False))))
 
 
-def adapt_live(pages: DataFrame, ppvfra: DataFrame, wiews: DataFrame, run_ts: str | None) -> DataFrame:
+def adapt_live(pages: DataFrame, ppvfra: DataFrame, wiews: DataFrame, run_ts: str | None,
+               with_raw: bool = False) -> DataFrame:
     """The four registers pulled from live endpoints, adapted and united."""
     return union_sources(
-        A.adapt_agra(H.flatten_agra_pages(pages), run_ts),
-        A.adapt_ppvfra(ppvfra, run_ts),
-        A.adapt_wiews(wiews, run_ts),
-        A.adapt_cimmyt(H.flatten_cimmyt_hits(pages), run_ts))
+        A.adapt_agra(H.flatten_agra_pages(pages), run_ts, with_raw),
+        A.adapt_ppvfra(ppvfra, run_ts, with_raw),
+        A.adapt_wiews(wiews, run_ts, with_raw),
+        A.adapt_cimmyt(H.flatten_cimmyt_hits(pages), run_ts, with_raw))
 
 
-def adapt_documents(entries: DataFrame, run_ts: str | None) -> DataFrame:
+def adapt_documents(entries: DataFrame, run_ts: str | None, with_raw: bool = False) -> DataFrame:
     """The four registers rebuilt from documents, adapted and united."""
-    return union_sources(
-        A.adapt_nacgrab(entries, run_ts),
-        A.adapt_ecowas(entries, run_ts),
-        A.adapt_ghana(entries, run_ts),
-        A.adapt_kephis(entries, run_ts))
+    return union_sources(*[adapt(entries, run_ts, with_raw) for adapt in
+                           (A.adapt_nacgrab, A.adapt_ecowas, A.adapt_ghana, A.adapt_kephis)])
 
 
 def build_catalogue(pages: DataFrame, ppvfra: DataFrame, wiews: DataFrame, entries: DataFrame,
-                    run_ts: str | None = None, harvests: DataFrame | None = None) -> DataFrame:
+                    run_ts: str | None = None, harvests: DataFrame | None = None,
+                    with_raw: bool = False) -> DataFrame:
     """Full build: adapt all eight feeds, unite them, infer countries, flag rows.
 
     ``harvests`` picks which landed harvests to read (default: the latest
-    landed harvest of each API feed).
+    landed harvest of each API feed).  ``with_raw`` adds each whole source record.
     """
     chosen = pages_of(pages, harvests if harvests is not None else latest_landed_harvests(pages))
-    adapted = union_sources(adapt_live(chosen, ppvfra, wiews, run_ts), adapt_documents(entries, run_ts))
-    return to_catalogue(Q.infer_and_flag(to_catalogue(adapted)))
+    adapted = union_sources(adapt_live(chosen, ppvfra, wiews, run_ts, with_raw),
+                            adapt_documents(entries, run_ts, with_raw))
+    more = ["raw"] if with_raw else []
+    return to_catalogue(Q.infer_and_flag(to_catalogue(adapted, *more)), *more)
+
+
+def refresh_documents(pages: DataFrame, rows: DataFrame, source_docs: DataFrame,
+                      run_ts: str | None = None) -> DataFrame:
+    """Catalogue rows of the Kenyan and Ghanaian lists, rebuilt from their newest editions."""
+    newest = D.newest_editions(source_docs, ["kephis_2025", "ghana_2019"])
+    records = [A.adapt_kephis(D.rebuild_wrapped_tables(pages, rows, newest), run_ts),
+               A.adapt_ghana(D.rebuild_fixed_tables(pages, rows, newest), run_ts)]
+    return to_catalogue(Q.infer_and_flag(to_catalogue(union_sources(*records))))
 
 
 def preserve_sources(prev: DataFrame, sources: list[str] | None = None) -> DataFrame:

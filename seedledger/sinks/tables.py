@@ -112,3 +112,9 @@ def read_snapshot(spark: SparkSession, path: str, snapshot_date: str) -> DataFra
     schema = StructType(CATALOGUE_SCHEMA.fields + [StructField("snapshot_date", StringType())])
     return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .filter(F.col("snapshot_date") == F.lit(snapshot_date)))
+
+
+def snapshot_before(spark: SparkSession, path: str, snapshot_date: str) -> str | None:
+    """The latest date in the store before ``snapshot_date``, read from its partitions."""
+    dates = spark.read.schema("snapshot_date string").parquet(path)
+    return dates.filter(F.col("snapshot_date") < snapshot_date).agg(F.max("snapshot_date")).first()[0]

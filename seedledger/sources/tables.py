@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ["catalogue", "catalogue_prev", "harvest_pages", "harvest_manifests", "ppvfra_feed",
           "wiews_feed", "feed_entries", "source_docs", "doc_pages", "doc_rows", "probe_log",
-          "fingerprint_state"]
+          "fingerprint_state", "register_sources"]
 
 
 def table_path(base_dir: str, name: str) -> str:
