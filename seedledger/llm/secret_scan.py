@@ -79,10 +79,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for start, end in runs:
         if end - start >= 32:
             found += [("hex", *m.span()) for m in _HEX.finditer(text, start, end)]
-    known = list(found)
+    known, at, reach = sorted(span[1:] for span in found), 0, 0
     for start, end in runs:
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][1])
+            at += 1
         run = text[start:end]
-        if run.isalpha() or any(s < end and start < e for _, s, e in known) or ALLOWED.fullmatch(run):
+        if run.isalpha() or reach > start or ALLOWED.fullmatch(run):
             continue
         limit = next((limit for form, limit in CLASSES if form.fullmatch(run)), None)
         part = limit and random_part(run, limit)
