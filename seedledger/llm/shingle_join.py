@@ -35,7 +35,7 @@ LEADERS = 3
 # Documents compared with one leader in one task.
 MEMBERS = 256
 # Words remembered with their hashes by a task.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 
 _INFO = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("n_shingles", pa.int64()),
                    ("histogram", pa.binary()), ("segment", pa.int32()), ("content", pa.binary())])
