@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -62,11 +63,27 @@ def random_part(run: str, limit: float, window: int = WINDOW) -> tuple[int, int]
     return None if first is None else (first, last)
 
 
+def open_parts(runs: list[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of the runs that no known span covers, where a window fits in.
+
+    Both lists are sorted.
+    """
+    at, reach = 0, 0
+    for start, end in runs:
+        while at < len(known) and known[at][0] < end:
+            if known[at][0] - max(start, reach) >= WINDOW:
+                yield max(start, reach), known[at][0]
+            reach = max(reach, known[at][1])
+            at += 1
+        if end - max(start, reach) >= WINDOW:
+            yield max(start, reach), end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, end exclusive, by start and kind.
 
-    Spans of the patterns always stay.  An ``entropy`` span is added only where
-    it overlaps none of them.
+    Spans of the patterns always stay.  ``entropy`` spans are looked for in what
+    they leave of each run, so they overlap none of them.
     """
     text = text or ""
     found = []
@@ -79,13 +96,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     for start, end in runs:
         if end - start >= 32:
             found += [("hex", *m.span()) for m in _HEX.finditer(text, start, end)]
-    known, at, reach = sorted(span[1:] for span in found), 0, 0
-    for start, end in runs:
-        while at < len(known) and known[at][0] < end:
-            reach = max(reach, known[at][1])
-            at += 1
+    for start, end in open_parts(runs, sorted(span[1:] for span in found)):
         run = text[start:end]
-        if run.isalpha() or reach > start or ALLOWED.fullmatch(run):
+        if run.isalpha() or ALLOWED.fullmatch(run):
             continue
         limit = next((limit for form, limit in CLASSES if form.fullmatch(run)), None)
         part = limit and random_part(run, limit)
