@@ -27,17 +27,17 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 # Character classes, narrowest first, with the entropy (bits per character) from
-# which a window of 20 characters counts as random.  Runs of letters alone or of
-# digits alone belong to no class: they are words and numbers.
+# which a window of 20 characters counts as random.  Letters alone and digits alone
+# belong to no class: they are words and numbers.
 CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f-]+|(?=.*[0-9])(?=.*[A-F])[0-9A-F-]+"), 3.2),
     (re.compile(r"(?=.*[0-9])(?=.*[a-z])[0-9a-z]+|(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+"), 3.7),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).+"), 3.9),
 )
+LEAST_LIMIT = min(limit for _, limit in CLASSES)
 # Harmless forms: UUIDs, paths of words, identifiers joined from words and numbers.
-ALLOWED = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|/?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*")
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])")
+ALLOWED = re.compile(r"/?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -45,8 +45,27 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 _C_LOG_C = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 
-def random_part(run: str, limit: float, window: int = WINDOW) -> tuple[int, int] | None:
-    """First and last position of the windows whose entropy reaches ``limit``."""
+def limit_of(part: str) -> float | None:
+    """The entropy limit of the narrowest character class that holds ``part``."""
+    return next((limit for form, limit in CLASSES if form.fullmatch(part)), None)
+
+
+def _is_random(part: str, entropy: float) -> bool:
+    """Whether a window reaches the limit of its own class and is no harmless form."""
+    limit = limit_of(part)
+    return limit is not None and entropy >= limit and not ALLOWED.fullmatch(part.lstrip("/_=-"))
+
+
+def random_part(run: str, window: int = WINDOW) -> tuple[int, int] | None:
+    """First and last position of the random windows of a run.
+
+    Each window is held to the limit of its own characters, so a name or path before a
+    key does not raise the limit for the key.  From the limit of the whole run on, a
+    window counts in any case, also one of a key that happens to hold no digit.
+    """
+    limit = limit_of(run)
+    if limit is None:
+        return None
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, None
     for i, char in enumerate(run):
@@ -54,7 +73,8 @@ def random_part(run: str, limit: float, window: int = WINDOW) -> tuple[int, int]
         counts[char] = c + 1
         total += _C_LOG_C[c + 1] - _C_LOG_C[c]
         if i + 1 >= window:
-            if math.log2(window) - total / window >= limit:
+            entropy = math.log2(window) - total / window
+            if entropy >= limit or entropy >= LEAST_LIMIT and _is_random(run[i + 1 - window:i + 1], entropy):
                 first, last = i + 1 - window if first is None else first, i + 1
             gone = run[i + 1 - window]
             c = counts[gone]
@@ -83,7 +103,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, end exclusive, by start and kind.
 
     Spans of the patterns always stay.  ``entropy`` spans are looked for in what
-    they leave of each run, so they overlap none of them.
+    they and UUIDs leave of each run, so they overlap none of them.
     """
     text = text or ""
     found = []
@@ -92,16 +112,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    runs = [m.span() for m in _RUN.finditer(text)]
+    runs, harmless = [m.span() for m in _RUN.finditer(text)], []
     for start, end in runs:
         if end - start >= 32:
             found += [("hex", *m.span()) for m in _HEX.finditer(text, start, end)]
-    for start, end in open_parts(runs, sorted(span[1:] for span in found)):
+            harmless += [m.span() for m in UUID.finditer(text, start, end)]
+    for start, end in open_parts(runs, sorted([span[1:] for span in found] + harmless)):
         run = text[start:end]
         if run.isalpha() or ALLOWED.fullmatch(run):
             continue
-        limit = next((limit for form, limit in CLASSES if form.fullmatch(run)), None)
-        part = limit and random_part(run, limit)
+        part = random_part(run)
         if part:
             found.append(("entropy", start + part[0], start + part[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
