@@ -1,8 +1,8 @@
 """Filtering URLs by listed rules and by rules mined from labelled URLs.
 
-A list of (host, path) rules decides first.  For the other URLs, frequent
-combinations of URL tokens are mined from labelled ones with FP-growth; those that
-predict a block with enough confidence and support become rules.  Each rule is
+A list of (host, path) rules decides first.  For the other URLs, combinations of URL
+tokens that are frequent among blocked URLs are mined with FP-growth; those that
+predict a block with enough confidence over all labelled URLs become rules.  Each rule is
 indexed under its rarest token, so a URL is only compared with the few rules that
 one of its tokens leads to.
 """
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from seedledger.llm.storage import stored
 
-BLOCKED = "label:block"
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
-# Fewest blocked URLs that a rule rests on, however small the labelled set.
+# Fewest blocked URLs that a rule rests on, whatever the size of the labelled set.
 MIN_URLS = 20
 
 
@@ -64,42 +62,54 @@ def tokens_of(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(*marked)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations that predict a block: ``tokens``, ``confidence``, ``support``.
+def holders(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with each ``rule`` whose tokens are all among their ``tokens``.
 
-    ``labelled`` has ``tokens`` and ``blocked``.  Rules that contain a smaller rule
-    of at least the same confidence say nothing new and are pruned.  The support
-    bounds the number of rules, whatever the number of URLs.
+    ``sets`` has distinct ``tokens``.  Every rule is found through one token only, its
+    rarest among the sets.
     """
-    baskets = labelled.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED))))
-                              .otherwise(F.col("tokens")).alias("items"))
-    support = min(1.0, max(min_support, MIN_URLS / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = stored(model.associationRules.where(F.col("consequent")[0] == BLOCKED)
-                   .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    small = rules.select(F.col("tokens").alias("small"), F.col("confidence").alias("sure"), F.explode("tokens").alias("t"))
-    large = rules.select("tokens", "confidence", F.explode("tokens").alias("t"))
-    implied = (large.join(small, "t").where((F.size("small") < F.size("tokens")) & (F.col("sure") >= F.col("confidence"))
-                                            & (F.size(F.array_except("small", "tokens")) == 0)).select("tokens"))
-    return stored(rules.join(implied, "tokens", "left_anti"))
-
-
-def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``tokens`` of ``token_sets`` that contain all tokens of a rule.
-
-    Every rule is found through one token only, its rarest among the rules' URLs.
-    """
-    sets = token_sets.select("tokens").distinct()
     counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
     index = (rules.select(F.col("tokens").alias("rule"), F.explode("tokens").alias("token")).join(counts, "token")
              .groupBy("rule").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
     return (sets.withColumn("token", F.explode("tokens")).join(index, "token")
-            .where(F.size(F.array_except("rule", "tokens")) == 0).select("tokens").distinct())
+            .where(F.size(F.array_except("rule", "tokens")) == 0).drop("token"))
+
+
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The smallest token combinations that predict a block, as ``tokens``.
+
+    ``labelled`` has ``tokens`` and ``blocked``.  A rule rests on ``min_urls`` blocked
+    URLs at least.  Tokens that predict a block alone are taken first and left out of the
+    combinations, since a rule that contains a smaller one blocks no further URL.
+    """
+    sets = stored(labelled.groupBy("tokens").agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")))
+    sure = F.col("n_blocked") >= min_confidence * F.col("n_urls")
+    totals = [F.sum(n).alias(n) for n in ("n_urls", "n_blocked")]
+    single = stored(sets.select(F.explode("tokens").alias("token"), "n_urls", "n_blocked").groupBy("token").agg(*totals)
+                    .where(F.col("n_blocked") >= min_urls).select("token", sure.alias("sure")))
+    alone = single.where("sure").select(F.array("token").alias("tokens"))
+
+    open_tokens = (sets.where("n_blocked > 0").select("tokens", F.explode("tokens").alias("token"))
+                   .join(single.where("not sure"), "token").groupBy("tokens").agg(F.collect_list("token").alias("items")))
+    baskets = stored(labelled.where("blocked").join(open_tokens, "tokens").select("items"))
+    n_baskets = baskets.count()
+    if n_baskets < min_urls:
+        return alone
+    # Half a URL less, so that rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / n_baskets).fit(baskets)
+    frequent = stored(model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("tokens")))
+    joint = stored(holders(sets, frequent).groupBy("rule").agg(*totals).where(sure).select(F.col("rule").alias("tokens")))
+    implied = holders(joint, joint).where(F.size("rule") < F.size("tokens")).select("tokens")
+    return stored(alone.unionByName(joint.join(implied, "tokens", "left_anti")))
+
+
+def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` of ``token_sets`` that contain all tokens of a rule."""
+    return holders(token_sets.select("tokens").distinct(), rules).select("tokens").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame,
-               min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+               min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per page: ``row`` (all its columns), ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``pages`` needs ``url``; ``labelled`` has ``url`` and ``blocked``.  A listed rule
@@ -113,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: Da
                           tokens_of(F.col("host"), F.col("path")).alias("tokens"))
     taught = labelled.where("blocked is not null").select(
         tokens_of(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "blocked")
-    mined = mine_rules(taught, min_support, min_confidence)
+    mined = mine_rules(taught, min_urls, min_confidence)
     blocked = match_rules(listed.where("listed is null"), mined).select(F.col("tokens").alias("blocked"))
     return listed.join(blocked, F.col("tokens") == F.col("blocked"), "left").select(
         "row", "host", "path", F.col("listed.rule").alias("rule"),

@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from seedledger.llm import url_rules, warc
 
 
@@ -46,3 +48,16 @@ def test_listed_rules_win_and_mined_rules_fill_in(spark):
         6: ("cheap-pills.org", "/de/7", None, "block"), 7: ("fine.org", "/de/7", None, "allow"),
         8: ("b:", "//c", None, "allow"), 9: ("cheap-pills.org", "/fr/1", None, "block")}
     assert url_rules.judge_urls(pages.limit(0), rules, labelled.limit(0)).count() == 0
+
+
+def test_a_blocked_site_gets_its_rule_in_a_large_table(spark):
+    n = 30_000
+    host = (F.when(F.col("id") < 25, "bad-site.org")  # all blocked
+            .when(F.col("id") < 75, F.concat(F.lit("half.org/"), F.when(F.col("id") % 2 == 0, "ads").otherwise("news")))
+            .when(F.col("id") < 125, "other.org/ads").otherwise(F.concat(F.lit("fine"), F.col("id") % 50, F.lit(".org"))))
+    labelled = spark.range(n).select(
+        F.concat(F.lit("http://"), host, F.lit("/"), "id").alias("url"),
+        ((F.col("id") < 25) | (F.col("id") < 75) & (F.col("id") % 2 == 0)).alias("blocked"))
+    urls = ["http://bad-site.org/x", "http://half.org/ads/x", "http://half.org/news/x", "http://other.org/ads/x", "http://fine1.org/x"]
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [("allow", "com", "/")], labelled)
+    assert {r.row.url for r in got.collect() if r.verdict == "block"} == set(urls[:2])
