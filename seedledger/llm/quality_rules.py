@@ -30,8 +30,9 @@ _ARROW_MEASURES = pa.struct([(field.split()[0], pa.int64()) for field in MEASURE
 RATIOS = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "chars_per_word": 0.7}
 # Distance from the quartiles, in spreads, at which a document is an outlier.
 FENCE = 3.0
-# Groups with fewer documents take the limits of their language.
-MIN_GROUP = 100
+# The quartiles of a group are averaged with those of its language, which count as much
+# as this many documents of the group.
+LANGUAGE_DOCS = 30
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -81,9 +82,9 @@ def learn_limits(measured: DataFrame) -> DataFrame:
     """Limits per (lang, source): ``<ratio>_low`` and ``<ratio>_high``.
 
     ``measured`` has ``lang``, ``source`` and the struct ``m``.  One sketch per
-    group and ratio is built map-side; the sketches of small groups are replaced
-    by those of their language, which are merged from the same sketches without
-    another pass.  Documents that fail the absolute rules do not shape limits.
+    group and ratio is built map-side; those of the languages are merged from the
+    same sketches without another pass.  The more documents a group has, the less the
+    quartiles of its language weigh in its own.  Documents that fail the absolute rules do not shape limits.
     The result has one row per language and source.
     """
     groups = (measured.where(~base_failed(F.col("m"))).groupBy("lang", "source")
@@ -94,8 +95,9 @@ def learn_limits(measured: DataFrame) -> DataFrame:
     sketches = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     limits = []
     for name, least in RATIOS.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own, lang = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)]
+                     for sketch in (name, f"lang_{name}"))
+        low, high = ((F.col("n") * a + LANGUAGE_DOCS * b) / (F.col("n") + LANGUAGE_DOCS) for a, b in zip(own, lang))
         reach = FENCE * F.greatest(high - low, F.lit(least))
         limits += [F.round(low - reach, 2).alias(f"{name}_low"), F.round(high + reach, 2).alias(f"{name}_high")]
     return sketches.select("lang", "source", *limits)
