@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedledger.llm import bit_filters
@@ -37,9 +37,9 @@ MEMBERS = 256
 # Words remembered with their hashes by a task.
 HELD_WORDS = 100_000
 
-_INFO = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("n_shingles", pa.int64()),
+_INFO = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("digest", pa.binary()), ("n_shingles", pa.int64()),
                    ("histogram", pa.binary()), ("segment", pa.int32()), ("content", pa.binary())])
-INFO = "doc_id long, digest binary, n_shingles long, histogram binary, segment int, content binary"
+INFO = "doc_id long, text_hash long, digest binary, n_shingles long, histogram binary, segment int, content binary"
 _POSTING = pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64()), ("size", pa.int32()), ("at", pa.int32())])
 POSTING = "shingle long, doc_id long, size int, at int"
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -110,12 +110,12 @@ def _describe(n_words: int):
         shingler, counts, seen = Shingler(n_words), np.zeros(COUNTER_BYTES // 4, np.uint32), set()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text_hash, text in zip(*[c.to_pylist() for c in batch.columns[:2]], batch.column(2)):
                 words = shingler.words(text.as_py())
                 shingles = shingler.shingles(words)
                 digest = xxhash.xxh3_128_digest(b" ".join(words))
                 spread = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=HISTOGRAM)
-                rows.append({"doc_id": doc_id, "digest": digest, "n_shingles": len(shingles),
+                rows.append({"doc_id": doc_id, "text_hash": text_hash, "digest": digest, "n_shingles": len(shingles),
                              "histogram": np.minimum(spread, 255).astype(np.uint8).tobytes()})
                 if digest not in seen:
                     seen.add(digest)
@@ -261,21 +261,39 @@ def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> D
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def link_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def text_hash(text: str = "text") -> Column:
+    """Tells the texts of documents that share an id apart."""
+    return F.xxhash64(F.col(text).cast("binary"))
 
-    ``docs`` needs ``doc_id`` and ``text``.  The component is the smallest id that a
-    document reaches through links.  Null texts and texts without words have no
-    shingles and link with nothing.  Repeated rows are exact copies.  Documents without
-    an id join the component of their exact copies only, and an empty table gives an
-    empty result.
+
+def _linked(docs: DataFrame, rule: Similarity) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``root`` of every document.
+
+    Each distinct text is a node of the graph.  Its number is the smallest id of its
+    copies, or a hash where several texts have that id.  ``root`` is one node of the
+    component; it is null for documents without shingles and for texts without any id.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    key = ["doc_id", "text_hash"]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"),
+                        F.col("text").cast("binary").alias("text"))
     described = stored(texts.mapInArrow(_describe(rule.words), INFO))
-    info = described.where("segment is null").select("doc_id", "digest", "n_shingles", "histogram")
-    classes = stored(info.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")))
-    copies = stored(info.join(classes, "digest").where("doc_id != class").select("doc_id"))
-    firsts = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    info = described.where("segment is null").select(*key, "digest", "n_shingles", "histogram")
+    classes = stored(info.where("n_shingles > 0").groupBy("digest").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*key))).alias("first"))
+        .select("digest", F.col("first.doc_id").alias("class"), F.col("first.text_hash").alias("class_hash")))
+    copies = stored(info.join(classes, "digest").where("doc_id != class or text_hash != class_hash").select(*key))
+    several = classes.where("class is not null").groupBy("class").count().where("count > 1").select("class")
+    # Texts that share their id with others, with numbers of their own.
+    shared_ids = stored(classes.join(several, "class").select(
+        F.col("class").alias("doc_id"), F.col("class_hash").alias("text_hash"),
+        F.xxhash64("class", "digest").alias("number")))
+
+    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.join(shared_ids, key, "left").select(
+            F.coalesce("number", "doc_id").alias("doc_id"), *columns)
+
+    firsts = numbered(texts.where("doc_id is not null").join(copies, key, "left_anti"), "text")
+    sizes = numbered(info, "n_shingles", "histogram")
 
     counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
                                         1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
@@ -283,25 +301,51 @@ def link_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     postings = stored(firsts.mapInArrow(_prefixes(shared, rule), POSTING))
     first = stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
                    .mapInArrow(_meet_leaders(rule), PAIR).distinct())
-    links = stored(verify(suffix_filter(first, info, rule), firsts, rule))
+    links = stored(verify(suffix_filter(first, sizes, rule), firsts, rule))
     more = stored(suffix_filter(crowded_pairs(postings, components(links), rule).join(first, ["a", "b"], "left_anti"),
-                                info, rule))
+                                sizes, rule))
     if not more.isEmpty():
         links = links.unionByName(verify(more, firsts, rule))
     linked = components(links)
-    return (info.join(classes, "digest", "left").join(linked, F.col("class") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id")))
+    nodes = numbered(classes.select("digest", F.col("class").alias("doc_id"), F.col("class_hash").alias("text_hash"), "class"),
+                     "digest", "class").withColumnRenamed("doc_id", "number")
+    rooted = nodes.join(linked, F.col("number") == F.col("node"), "left").select(
+        "digest", "class", F.coalesce("component", "number").alias("root"))
+    if not shared_ids.isEmpty():  # a hash can be the smallest number of a component whose smallest id is another's
+        rooted = stored(rooted)
+        least = rooted.groupBy(F.col("root").alias("of")).agg(F.min("class").alias("least"))
+        rooted = rooted.join(least, F.col("root") == F.col("of"), "left").select("digest", F.col("least").alias("class"), "root")
+    else:
+        rooted = rooted.select("digest", F.col("root").alias("class"), "root")
+    return info.join(rooted, "digest", "left").select(
+        *key, "n_shingles", F.coalesce("class", "doc_id").alias("component_id"), "root")
+
+
+def link_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    ``docs`` needs ``doc_id`` and ``text``.  The component is the smallest id that a
+    document reaches through links.  Null texts and texts without words have no
+    shingles and link with nothing.  Repeated rows are exact copies, and different texts
+    with one id are compared like any others.  Documents without an id join the component
+    of their exact copies only, and an empty table gives an empty result.
+    """
+    return _linked(docs, rule).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The documents with the smallest id of each component, with their own columns.
 
-    Of rows that repeat an id and its text one stays.  Documents without an id stay.
+    Of near copies that share this id, and of rows that repeat an id and its text, one
+    stays.  Documents without an id stay.
     """
-    found = stored(link_documents(docs, rule))
-    gone = stored(found.where("doc_id != component_id").select("doc_id").distinct())
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    found = stored(_linked(docs, rule).where("doc_id is not null"))
+    best = found.where("root is not null").groupBy(F.col("root").alias("of")).agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("best"))
+    gone = stored(found.join(best, F.col("root") == F.col("of")).where(F.struct("doc_id", "text_hash") != F.col("best"))
+                  .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
+    kept = docs.join(gone, (F.col("doc_id") == F.col("gone_id")) & (text_hash() == F.col("gone_hash")), "left_anti")
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
     again = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])

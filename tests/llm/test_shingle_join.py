@@ -62,3 +62,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
 def test_clashing_schema_is_kept(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "en", "s", "x")], DOCS).withColumnRenamed("lang", "component_id")
     assert keep_one_of_each(docs).collect() == docs.collect()
+
+
+def test_different_texts_with_one_id(spark):
+    copied, unique, near = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(1, copied), (2, copied), (2, unique), (3, f"{unique} end"), (4, near), (4, f"{near} end"), (4, prose(5, 80)), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in link_documents(docs).collect()) == [
+        (1, 1), (2, 1), (2, 2), (3, 2), (4, 4), (4, 4), (4, 4), (4, 4)]
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert len(kept) == 5 and {(1, copied), (2, unique), (4, prose(5, 80)), (4, None)} < set(kept)
+    assert len({(4, near), (4, f"{near} end")} & set(kept)) == 1
