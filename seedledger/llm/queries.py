@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedledger.llm import (decontaminate, line_dedup, mixing, quality_rules, secret_scan, sharding, shingle_join,
-                            toxicity, url_rules, warc)
+                            toxicity, url_rules, warc, whitening)
 from seedledger.llm.storage import new_folder
 from seedledger.sources.tables import read_table
 
@@ -115,3 +115,10 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [secret_scan.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
                         secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    found = whitening.whiten(read_table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select("row.vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"),
+                        "whitened", "explained", "identity_error")
