@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedledger.llm import (decontaminate, line_dedup, mixing, quality_rules, secret_scan, sharding, shingle_join,
-                            toxicity, url_rules, warc, whitening)
+from seedledger.llm import (decontaminate, line_dedup, minhash, mixing, quality_rules, secret_scan, sharding,
+                            shingle_join, toxicity, url_rules, warc, whitening)
 from seedledger.llm.storage import new_folder
 from seedledger.sources.tables import read_table
 
@@ -122,3 +122,8 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     found = whitening.whiten(read_table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
     return found.select("row.vec_id", "component", "n", F.expr("try_cast(deviation as long)").alias("deviation"),
                         "whitened", "explained", "identity_error")
+
+
+def minhash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies of each document, found by MinHash (four-word shingles, 80 per cent)."""
+    return minhash.near_copies(_documents(spark, base_dir), shingle_join.Similarity(4, 80))

@@ -104,8 +104,8 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTER_BYTES // 4)).astype(np.int64)
 
 
-def _describe(n_words: int):
-    """A row for each document, then the shingle counts of the task."""
+def _describe(n_words: int, counting: bool):
+    """A row for each document, then (when ``counting``) the shingle counts of the task."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, counts, seen = Shingler(n_words), np.zeros(COUNTER_BYTES // 4, np.uint32), set()
         for batch in batches:
@@ -117,11 +117,12 @@ def _describe(n_words: int):
                 spread = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=HISTOGRAM)
                 rows.append({"doc_id": doc_id, "text_hash": text_hash, "digest": digest, "n_shingles": len(shingles),
                              "histogram": np.minimum(spread, 255).astype(np.uint8).tobytes()})
-                if digest not in seen:
+                if counting and digest not in seen:
                     seen.add(digest)
                     np.add.at(counts, _slots(shingles), 1)
             yield pa.RecordBatch.from_pylist(rows, _INFO)
-        yield pa.RecordBatch.from_pylist(bit_filters.segments(counts.view(np.uint8)), _INFO)
+        if counting:
+            yield pa.RecordBatch.from_pylist(bit_filters.segments(counts.view(np.uint8)), _INFO)
 
     return describe
 
@@ -266,9 +267,19 @@ def text_hash(text: str = "text") -> Column:
     return F.xxhash64(F.col(text).cast("binary"))
 
 
-def _linked(docs: DataFrame, rule: Similarity) -> DataFrame:
+def rarest_shingles(texts: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
+    """Where texts meet: the rarest shingles of each, by the merged counts of all tasks."""
+    counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
+                                        1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
+    return texts.mapInArrow(_prefixes(texts.sparkSession.sparkContext.broadcast(counts), rule), POSTING)
+
+
+def link_texts(docs: DataFrame, rule: Similarity, meet=rarest_shingles, counting: bool = True) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``root`` of every document.
 
+    ``meet`` takes the distinct texts, the descriptions of all documents (with shingle
+    counts when ``counting``) and the rule, and returns the keys under which texts meet.
+
     Each distinct text is a node of the graph.  Its number is the smallest id of its
     copies, or a hash where several texts have that id.  ``root`` is one node of the
     component; it is null for documents without shingles and for texts without any id.
@@ -276,7 +287,7 @@ def _linked(docs: DataFrame, rule: Similarity) -> DataFrame:
     key = ["doc_id", "text_hash"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"),
                         F.col("text").cast("binary").alias("text"))
-    described = stored(texts.mapInArrow(_describe(rule.words), INFO))
+    described = stored(texts.mapInArrow(_describe(rule.words, counting), INFO))
     info = described.where("segment is null").select(*key, "digest", "n_shingles", "histogram")
     classes = stored(info.where("n_shingles > 0").groupBy("digest").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*key))).alias("first"))
@@ -295,10 +306,7 @@ def _linked(docs: DataFrame, rule: Similarity) -> DataFrame:
     firsts = numbered(texts.where("doc_id is not null").join(copies, key, "left_anti"), "text")
     sizes = numbered(info, "n_shingles", "histogram")
 
-    counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
-                                        1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-    postings = stored(firsts.mapInArrow(_prefixes(shared, rule), POSTING))
+    postings = stored(meet(firsts, described, rule))
     first = stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
                    .mapInArrow(_meet_leaders(rule), PAIR).distinct())
     links = stored(verify(suffix_filter(first, sizes, rule), firsts, rule))
@@ -330,7 +338,7 @@ def link_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataFram
     with one id are compared like any others.  Documents without an id join the component
     of their exact copies only, and an empty table gives an empty result.
     """
-    return _linked(docs, rule).select("doc_id", "n_shingles", "component_id")
+    return link_texts(docs, rule).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -339,7 +347,7 @@ def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
     Of near copies that share this id, and of rows that repeat an id and its text, one
     stays.  Documents without an id stay.
     """
-    found = stored(_linked(docs, rule).where("doc_id is not null"))
+    found = stored(link_texts(docs, rule).where("doc_id is not null"))
     best = found.where("root is not null").groupBy(F.col("root").alias("of")).agg(
         F.min(F.struct("doc_id", "text_hash")).alias("best"))
     gone = stored(found.join(best, F.col("root") == F.col("of")).where(F.struct("doc_id", "text_hash") != F.col("best"))
