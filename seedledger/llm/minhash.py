@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedledger.llm.shingle_join import POSTING, Shingler, Similarity, link_texts
+from seedledger.llm.components import components
+from seedledger.llm.shingle_join import (POSTING, Shingler, Similarity, leader_pairs, link_texts, open_crowds,
+                                         rare_first_links, suffix_filter, verify)
+from seedledger.llm.storage import stored
 
 BANDS, BAND_ROWS = 40, 5
 # Shingles that are permuted for all coordinates at once.
@@ -72,8 +75,21 @@ def _post_bands(rule: Similarity):
     return post
 
 
-def _bands(texts: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
-    return texts.mapInArrow(_post_bands(rule), POSTING)
+def banded_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
+    """All links between ``texts`` that components need, found through the bands.
+
+    Texts that meet are compared with a few of their number.  Where that leaves a crowded
+    band in several components, as with texts that share a long passage, comparing all its
+    pairs would grow with the square of the crowd.  Those texts are joined through their
+    rarest shingles instead, which tell them apart.
+    """
+    bands = stored(texts.mapInArrow(_post_bands(rule), POSTING))
+    links = stored(verify(suffix_filter(leader_pairs(bands, rule), sizes, rule), texts, rule))
+    unsettled = stored(open_crowds(bands, components(links)).select("doc_id").distinct())
+    if unsettled.isEmpty():
+        return links
+    rest = stored(texts.join(unsettled, "doc_id", "left_semi"))
+    return links.unionByName(rare_first_links(rest, sizes, described, rule))
 
 
 def near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -86,5 +102,5 @@ def near_copies(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     id are compared like any others.  Documents without an id join the component of their
     exact copies, and are kept only without one.  An empty table gives an empty result.
     """
-    return link_texts(docs, rule, _bands, counting=False).select(
+    return link_texts(docs, rule, banded_links).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -104,8 +104,8 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTER_BYTES // 4)).astype(np.int64)
 
 
-def _describe(n_words: int, counting: bool):
-    """A row for each document, then (when ``counting``) the shingle counts of the task."""
+def _describe(n_words: int):
+    """A row for each document, then the shingle counts of the task."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, counts, seen = Shingler(n_words), np.zeros(COUNTER_BYTES // 4, np.uint32), set()
         for batch in batches:
@@ -117,12 +117,11 @@ def _describe(n_words: int, counting: bool):
                 spread = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=HISTOGRAM)
                 rows.append({"doc_id": doc_id, "text_hash": text_hash, "digest": digest, "n_shingles": len(shingles),
                              "histogram": np.minimum(spread, 255).astype(np.uint8).tobytes()})
-                if counting and digest not in seen:
+                if digest not in seen:
                     seen.add(digest)
                     np.add.at(counts, _slots(shingles), 1)
             yield pa.RecordBatch.from_pylist(rows, _INFO)
-        if counting:
-            yield pa.RecordBatch.from_pylist(bit_filters.segments(counts.view(np.uint8)), _INFO)
+        yield pa.RecordBatch.from_pylist(bit_filters.segments(counts.view(np.uint8)), _INFO)
 
     return describe
 
@@ -241,18 +240,22 @@ def verify(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     return seated.mapInArrow(_compare(rule), PAIR)
 
 
-def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs of crowded shingles that no link connects so far.
+def open_crowds(postings: DataFrame, linked: DataFrame) -> DataFrame:
+    """The postings of crowded keys whose documents no link connects so far.
 
-    A shingle with more documents than leaders has pairs that the first round left
-    out.  Those within one component need no comparison.  The others are joined under
-    the length and positional filters.
+    A key with more documents than leaders has pairs that the first round left out.
+    Those within one component need no comparison.
     """
     crowds = postings.groupBy("shingle").count().where(F.col("count") > LEADERS + 1).select("shingle")
     grouped = stored(postings.join(crowds, "shingle").join(linked, F.col("doc_id") == F.col("node"), "left")
                      .select("shingle", "doc_id", "size", "at", F.coalesce("component", "doc_id").alias("component")))
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_groups = grouped.join(split.where("low < high").select("shingle"), "shingle")
+    return grouped.join(split.where("low < high").select("shingle"), "shingle")
+
+
+def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
+    """The unconnected pairs of crowded shingles that pass the length and positional filters."""
+    open_groups = open_crowds(postings, linked)
     x, y = open_groups.alias("x"), open_groups.alias("y")
     larger, smaller = F.greatest("x.size", "y.size"), F.least("x.size", "y.size")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
@@ -262,23 +265,35 @@ def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> D
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def text_hash(text: str = "text") -> Column:
-    """Tells the texts of documents that share an id apart."""
-    return F.xxhash64(F.col(text).cast("binary"))
+def leader_pairs(postings: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs of each document with the leaders of its keys."""
+    return stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
+                  .mapInArrow(_meet_leaders(rule), PAIR).distinct())
 
 
-def rarest_shingles(texts: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
-    """Where texts meet: the rarest shingles of each, by the merged counts of all tasks."""
+def rare_first_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
+    """All links between ``texts`` that components need, found through their rarest shingles."""
     counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
                                         1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
-    return texts.mapInArrow(_prefixes(texts.sparkSession.sparkContext.broadcast(counts), rule), POSTING)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    postings = stored(texts.mapInArrow(_prefixes(shared, rule), POSTING))
+    first = leader_pairs(postings, rule)
+    links = stored(verify(suffix_filter(first, sizes, rule), texts, rule))
+    more = stored(suffix_filter(crowded_pairs(postings, components(links), rule).join(first, ["a", "b"], "left_anti"),
+                                sizes, rule))
+    return links if more.isEmpty() else links.unionByName(verify(more, texts, rule))
+
+
+def text_hash(text: str = "text") -> Column:
+    """Tells the texts of documents that share an id apart."""
+    return F.xxhash64(F.col(text).cast("binary"))
 
 
-def link_texts(docs: DataFrame, rule: Similarity, meet=rarest_shingles, counting: bool = True) -> DataFrame:
+def link_texts(docs: DataFrame, rule: Similarity, find_links=rare_first_links) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``root`` of every document.
 
-    ``meet`` takes the distinct texts, the descriptions of all documents (with shingle
-    counts when ``counting``) and the rule, and returns the keys under which texts meet.
+    ``find_links`` takes the distinct texts, their sizes, the descriptions of all documents
+    with the shingle counts, and the rule.
 
     Each distinct text is a node of the graph.  Its number is the smallest id of its
     copies, or a hash where several texts have that id.  ``root`` is one node of the
@@ -287,7 +302,7 @@ def link_texts(docs: DataFrame, rule: Similarity, meet=rarest_shingles, counting
     key = ["doc_id", "text_hash"]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"),
                         F.col("text").cast("binary").alias("text"))
-    described = stored(texts.mapInArrow(_describe(rule.words, counting), INFO))
+    described = stored(texts.mapInArrow(_describe(rule.words), INFO))
     info = described.where("segment is null").select(*key, "digest", "n_shingles", "histogram")
     classes = stored(info.where("n_shingles > 0").groupBy("digest").agg(
         F.min(F.when(F.col("doc_id").isNotNull(), F.struct(*key))).alias("first"))
@@ -306,15 +321,7 @@ def link_texts(docs: DataFrame, rule: Similarity, meet=rarest_shingles, counting
     firsts = numbered(texts.where("doc_id is not null").join(copies, key, "left_anti"), "text")
     sizes = numbered(info, "n_shingles", "histogram")
 
-    postings = stored(meet(firsts, described, rule))
-    first = stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
-                   .mapInArrow(_meet_leaders(rule), PAIR).distinct())
-    links = stored(verify(suffix_filter(first, sizes, rule), firsts, rule))
-    more = stored(suffix_filter(crowded_pairs(postings, components(links), rule).join(first, ["a", "b"], "left_anti"),
-                                sizes, rule))
-    if not more.isEmpty():
-        links = links.unionByName(verify(more, firsts, rule))
-    linked = components(links)
+    linked = components(find_links(firsts, sizes, described, rule))
     nodes = numbered(classes.select("digest", F.col("class").alias("doc_id"), F.col("class_hash").alias("text_hash"), "class"),
                      "digest", "class").withColumnRenamed("doc_id", "number")
     rooted = nodes.join(linked, F.col("number") == F.col("node"), "left").select(
