@@ -99,9 +99,15 @@ def collapse_whitespace(c: Column | str) -> Column:
 def is_json(text: Column | str) -> Column:
     """True where the text is exactly one JSON value, of any size (null: false).
 
-    As the only element of an array, it can have no trailing text and no second value.
+    The text has to fit both as the first of two array elements and as the only field of
+    an object.  No text with a stray bracket, a second value or anything after the first
+    fits both.  Strings need double quotes.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), col_(text), F.lit("]"))) == 1, F.lit(False))
+    c = col_(text)
+    element = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    field = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "_corrupt_record string",
+                        {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.coalesce(element & field["_corrupt_record"].isNull(), F.lit(False))
 
 
 def record_id(parts: list[Column | str], fallback: Column | str | None = None) -> Column:

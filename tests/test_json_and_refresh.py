@@ -11,10 +11,12 @@ from seedledger.streaming import refresh
 
 def test_exactly_one_json_value(spark):
     cases = {'{"a": 5}': True, '{"a": 1, "a": 2}': True, "[1, 2]": True, '{"a": 5} <html>': False, '{"a":1}{"a":2}': False,
-             '{"a":1},{"a":2}': False, '{"a": ': False, "": False, "<html>": False, None: False}
+             '{"a":1},{"a":2}': False, '{"a": ': False, "": False, "<html>": False, None: False,
+             '{"a": 5}]': False, '{"a": 5}] <html>': False, '{"a": 5}],[1': False, '{"a": 5}} x': False, '{"a": 1}, "b": 2}': False,
+             "{'a': 5}": False, "['a']": False, '"it\'s"': True, ' {"a": [1, {"b": null}]} \n': True, "5": True, "1, 2]": False}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r.t: r.ok for r in df.select("t", is_json("t").alias("ok")).collect()} == cases
-    large = spark.range(1).select(F.concat(F.lit('{"a":"'), F.expr("repeat('x', 30000000)"), F.lit('"}')).alias("t"))
+    large = spark.range(1).select(F.concat(F.lit('{"a":"'), F.expr("repeat('x', 100000000)"), F.lit('"}')).alias("t"))
     assert large.select(is_json("t")).first()[0]
 
 
