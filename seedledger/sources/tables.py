@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file or folder of any file system Spark knows."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
     jvm = spark.sparkContext._jvm
@@ -50,9 +56,7 @@ def register_tables(spark: SparkSession, base_dir: str, names: list[str] | None
     done = []
     for name in names or TABLES:
         path = table_path(base_dir, name)
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        if exists(spark, path):
             spark.read.parquet(path).createOrReplaceTempView(name)
             done.append(name)
     return done

@@ -2,26 +2,33 @@
 
 Harvest manifests arrive on a stream, one row per harvest when it is
 finished (``completed_at`` set; unfinished and repeated manifests also
-occur).  The catalogue lives in a store partitioned by ``source``.  Each
-micro-batch picks, per API feed, the latest finished harvest it announces,
-adapts that harvest's records, runs inference and flags over them (both are
-row-local, so other feeds' rows are unaffected) and replaces only that
-feed's partition.  A batch therefore costs the size of the refreshed feed,
+occur).  Each micro-batch picks, per API feed, the latest finished harvest it
+announces, adapts that harvest's records, runs inference and flags over them
+(both are row-local, so other feeds' rows are unaffected) and replaces only
+that feed's rows.  A batch therefore costs the size of the refreshed feed,
 not of the catalogue.  Half a harvest never replaces a feed, because only
-finished manifests trigger.  The store remembers the harvest each feed came
-from: an older one that arrives late is skipped, and a replayed batch rewrites
-the same partition from the same inputs.
+finished manifests trigger.
+
+The store is a folder of data and a small versioned table that says where the
+current rows of each refreshed feed lie and which harvest they came from.  New
+rows are written first and take effect when the next version of that table
+does, so readers see a feed before or after a refresh, never half of it.  A
+harvest without records empties its feed.  An older harvest that arrives late is
+skipped, and a replayed batch writes the same rows again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import adapters as A
 from ..operators import quality as Q
-from ..plans.build import coerce_types, pages_of, to_catalogue
+from ..plans.build import coerce_types, pages_of, to_catalogue, union_sources
 from ..schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA
+from ..sinks import state as S
 from ..sources import harvest as H
 from ..sources.tables import read_stream
 
@@ -31,15 +38,39 @@ FEED_ADAPTERS = {
 }
 
 
-def write_feeds(rows: DataFrame, store: str) -> None:
-    """Replace the partitions of the sources present in ``rows``; others stay."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source").parquet(store))
+CURRENT = "source string, path string, completed_at timestamp, harvest_id string"
+
+
+def current_feeds(spark: SparkSession, store: str) -> DataFrame:
+    """Where the current rows of each refreshed feed lie; the row without a source is the
+    catalogue that the store started from."""
+    return S.read_state(spark, f"{store}/current", spark.createDataFrame([], CURRENT).schema)
+
+
+def write_feeds(rows: DataFrame, store: str) -> str:
+    """Write rows to a new folder of the store and return it.  They are not visible yet."""
+    path = f"{store}/data/{uuid.uuid4().hex}"
+    rows.write.partitionBy("source").parquet(path)
+    return path
+
+
+def switch_feeds(spark: SparkSession, store: str, harvests: list[tuple], path: str) -> None:
+    """Make ``path`` hold the rows of the feeds in ``harvests`` (feed, completed_at, harvest_id)."""
+    new = spark.createDataFrame([(feed, path, at, harvest) for feed, at, harvest in harvests], CURRENT)
+    kept = current_feeds(spark, store).join(F.broadcast(new.select("source")), "source", "left_anti")
+    S.commit_state(kept.select(*new.columns).unionByName(new).coalesce(1), f"{store}/current")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current catalogue held in the store, in table column order."""
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(store).select(*CATALOGUE_COLUMNS)
+    feeds = current_feeds(spark, store).collect()  # one row per refreshed feed
+    refreshed = [r["source"] for r in feeds if r["source"]]
+
+    def rows(path: str) -> DataFrame:
+        return spark.read.schema(CATALOGUE_SCHEMA).parquet(path).select(*CATALOGUE_COLUMNS)
+
+    kept = ~F.coalesce(F.col("source").isin(refreshed), F.lit(False))
+    return union_sources(*[rows(r["path"]).where(F.col("source") == r["source"] if r["source"] else kept) for r in feeds])
 
 
 def refreshed_rows(pages: DataFrame, harvests: DataFrame, feeds: list[str], run_ts: str | None = None) -> DataFrame:
@@ -52,53 +83,29 @@ def refreshed_rows(pages: DataFrame, harvests: DataFrame, feeds: list[str], run_
     return to_catalogue(coerce_types(Q.infer_and_flag(out)))
 
 
-APPLIED = "feed string, completed_at timestamp, harvest_id string"
-
-
-def applied_harvests(spark: SparkSession, store: str) -> DataFrame:
-    """The harvests that the store's feeds were refreshed from so far."""
-    path = f"{store.rstrip('/')}-applied"
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
-    return spark.read.schema(APPLIED).parquet(path) if exists else spark.createDataFrame([], APPLIED)
-
-
 def make_batch_handler(spark: SparkSession, pages: DataFrame, store: str, run_ts: str | None = None):
     """The ``foreachBatch`` function of the refresh stream."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
         done = H.latest_manifests(manifests).filter(F.col("completed_at").isNotNull())
         picked = (done.filter(F.col("feed").isin(list(FEED_ADAPTERS))).groupBy("feed")
                   .agg(F.max(F.struct(F.col("completed_at").cast("timestamp").alias("completed_at"), "harvest_id")).alias("h")))
-        newest = applied_harvests(spark, store).groupBy(F.col("feed").alias("of")).agg(
-            F.max(F.struct("completed_at", "harvest_id")).alias("last"))
+        newest = current_feeds(spark, store).select(F.col("source").alias("of"), F.struct("completed_at", "harvest_id").alias("last"))
         due = (picked.join(newest, F.col("feed") == F.col("of"), "left")
                .where(F.col("last").isNull() | (F.col("h") >= F.col("last"))).select("feed", "h.*"))
         rows = due.collect()  # at most one row per API feed
         if not rows:
             return
         harvests = spark.createDataFrame([(r["harvest_id"],) for r in rows], "harvest_id string")
-        write_feeds(refreshed_rows(pages, harvests, [r["feed"] for r in rows], run_ts), store)
-        applied = spark.createDataFrame([tuple(r) for r in rows], APPLIED)
-        applied.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}-applied")
+        path = write_feeds(refreshed_rows(pages, harvests, [r["feed"] for r in rows], run_ts), store)
+        switch_feeds(spark, store, [tuple(r) for r in rows], path)
     return handle
 
 
-SEED_MARKER = "_SEEDED"
-
-
 def seed_store(spark: SparkSession, initial: DataFrame, store: str) -> None:
-    """Fill a new store with the published catalogue, once.
-
-    A marker file is written after the seed completes, so an interrupted
-    seed is redone and a seeded store is never overwritten by the initial
-    catalogue again.
-    """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{SEED_MARKER}")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(marker):
-        write_feeds(initial.select(*CATALOGUE_COLUMNS), store)
-        fs.create(marker, True).close()
+    """Fill a new store with the published catalogue, once."""
+    if not S.versions(spark, f"{store}/current"):
+        path = write_feeds(initial.select(*CATALOGUE_COLUMNS), store)
+        S.commit_state(spark.createDataFrame([(None, path, None, None)], CURRENT), f"{store}/current")
 
 
 def run_refresh_stream(spark: SparkSession, manifest_path: str, manifest_schema, pages: DataFrame,
