@@ -59,6 +59,11 @@ HARVEST_PAGES_SCHEMA = T.StructType([
     T.StructField("page", T.IntegerType()), T.StructField("body", T.StringType()),
     T.StructField("landed_at", T.TimestampType())])
 
+HARVEST_MANIFESTS_SCHEMA = T.StructType([
+    T.StructField("harvest_id", T.StringType()), T.StructField("feed", T.StringType()),
+    T.StructField("expected_total", T.LongType()), T.StructField("started_at", T.TimestampType()),
+    T.StructField("completed_at", T.TimestampType())])
+
 AGRA_RECORD_FIELDS = ["seedcountryname", "seedcropname", "varietyname", "commercialnames",
                       "releasingentity", "seedtypename", "yearofrelease", "maintainer",
                       "seedcommerciallevelsname", "regions", "allspecialattributes"]
@@ -81,5 +86,12 @@ WIEWS_FIELDS = ["answer_id", "period", "country_iso3", "country", "taxon_name",
                 "breeding_organization", "breeder_person", "improved_variety",
                 "introduced_from_abroad", "farmer_variety"]
 
+# The feed tables of a full build.
+PPVFRA_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PPVFRA_FIELDS])
+WIEWS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in WIEWS_FIELDS])
+FEED_ENTRIES_SCHEMA = T.StructType([
+    T.StructField("record_no", T.LongType()), T.StructField("feed", T.StringType()),
+    T.StructField("page", T.IntegerType()), T.StructField("entries", ENTRIES_TYPE)])
+
 FINGERPRINT_STATE_SCHEMA = T.StructType([
     T.StructField(c, T.StringType()) for c in ["source", "url", "method", "fingerprint", "last_checked"]])

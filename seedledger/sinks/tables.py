@@ -11,6 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..schema import CATALOGUE_COLUMNS, CATALOGUE_SCHEMA, COLUMN_COMMENTS, TABLE_COMMENT
 
 
+# What identifies a record across builds.
+RECORD_KEY = ["source", "source_record_id"]
+
+
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -55,6 +59,22 @@ def load_table(df: DataFrame, name: str, location: str | None = None) -> int:
     return counter()
 
 
+def store_record_keys(build: DataFrame, name: str, location: str, n_buckets: int | None = None) -> DataFrame:
+    """Keep the record keys of a build as a table in buckets, and return it.
+
+    A later build that looks for its records there is dealt to the same buckets, and the
+    stored keys are read where they lie.  Each key is stored once and rows without a record
+    id are left out, so no bucket grows with repeated or missing ids.  Take no fewer
+    buckets than later joins have shuffle partitions (the default is that number).
+    """
+    spark = build.sparkSession
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = build.select(*RECORD_KEY).where(" and ".join(f"{c} is not null" for c in RECORD_KEY)).distinct()
+    (keys.repartition(n_buckets, *RECORD_KEY).write.bucketBy(n_buckets, *RECORD_KEY).sortBy(*RECORD_KEY)
+     .option("path", location).saveAsTable(name))
+    return spark.table(name)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(name)}").collect()
