@@ -99,7 +99,7 @@ def lines_to_drop(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFram
     Lines of ``MIN_DOCUMENTS`` or more documents stay only in the one with the
     largest id.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(texts.select("text"), filter_bytes))
     suspects = stored(texts.select("doc_id", F.explode(_suspects(shared)("text")).alias("line")))
     repeated = (suspects.groupBy(F.col("line").alias("of")).agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
@@ -123,7 +123,7 @@ def _clean_batch(texts: pa.Array, drops: pa.Array) -> pa.Array:
 
 
 def cleaned(text: Column, lines: Column) -> Column:
-    return F.arrow_udf(_clean_batch, CLEANED).asNondeterministic()(text.cast("binary"), lines)
+    return F.arrow_udf(_clean_batch, CLEANED).asNondeterministic()(F.make_valid_utf8(text).cast("binary"), lines)
 
 
 def dedup_lines(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
@@ -132,8 +132,8 @@ def dedup_lines(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``.  Null and empty texts are one empty line.
     Repeated rows count as documents of their own and are cleaned alike.  Documents
-    without an id lose their repeated lines unless no holder has one.  An empty table
-    gives an empty result.
+    without an id lose their repeated lines unless no holder has one.  Bytes that are not
+    UTF-8 become replacement characters.  An empty table gives an empty result.
     """
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     joined = rows.join(lines_to_drop(docs, filter_bytes), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")

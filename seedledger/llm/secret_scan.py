@@ -132,8 +132,11 @@ def _find_batch(texts: pa.Array) -> pa.Array:
 
 
 def secrets(text: Column) -> Column:
-    """The spans of credentials in a text column; none for null and empty texts."""
-    return F.arrow_udf(_find_batch, SPANS).asNondeterministic()(text)
+    """The spans of credentials in a text column; none for null and empty texts.
+
+    Bytes that are not UTF-8 count as replacement characters.
+    """
+    return F.arrow_udf(_find_batch, SPANS).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def count_kind(spans: Column, kind: str) -> Column:

@@ -47,7 +47,7 @@ _ARROW_CHUNKS = pa.schema([
 
 def _payloads(pages: DataFrame) -> DataFrame:
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("digest"))
 
 
