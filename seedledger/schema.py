@@ -26,28 +26,28 @@ ADAPTED_SCHEMA = T.StructType([f for f in CATALOGUE_SCHEMA.fields if f.name in A
 
 # Column comments used when the catalogue is created as a table.
 COLUMN_COMMENTS = {
-    "source": "agra | ppvfra | nacgrab | ecowas | ghana_2019 | kephis_2025 | wiews_indicator40 | cimmyt_maize",
-    "source_record_id": "Key within the source; opaque and not guaranteed unique",
-    "country_iso3": "ISO 3166-1 alpha-3; null for regional releases; TST is a placeholder",
-    "country_name": "Country, or target region for regional releases",
-    "crop": "Normalised upper-case English crop name",
-    "crop_latin": "Botanical name when the source gives one",
-    "variety_name": "Variety name as published",
-    "variety_aliases": "Semicolon-separated synonyms, national codes or commercial names",
-    "variety_type": "hybrid | opv | self_pollinated | vegetative | lineage | new | extant_vck | extant_notified | farmer | edv, or lower-case free text",
-    "year_release": "Year of release, filing or inscription",
-    "breeder": "Releasing entity or applicant",
-    "maintainer": "Seed maintainer",
-    "status": "The source's own lifecycle text",
-    "release_status": "released | registered | candidate | closed | withdrawn | unknown",
-    "ecology": "Target agro-ecology, altitude, isohyet or zone",
-    "notes": "Traits and remarks",
-    "source_url": "Endpoint or document the row came from",
-    "retrieved_at": "ISO-8601 UTC time of the run that built the row",
-    "country_inferred": "True when the country was inferred by a rule",
-    "inference_basis": "Why the country was inferred",
-    "review_flags": "Semicolon-separated review codes; empty when the row passes",
-    "_country_iso3_source": "Country code before inference overrode it",
+    "source": "Register of the record: agra | ppvfra | nacgrab | ecowas | ghana_2019 | kephis_2025 | wiews_indicator40 | cimmyt_maize",
+    "source_record_id": "Identifies the record in its register; some registers use one id for several records",
+    "country_iso3": "Three-letter country code; TST stands for an unknown country, null for a whole region",
+    "country_name": "Name of that country, or of the region a variety is meant for",
+    "crop": "Crop in English capitals, the same word whatever language the register uses",
+    "crop_latin": "Species, where the register names it",
+    "variety_name": "Name under which the variety was listed",
+    "variety_aliases": "Other names and national codes, joined by semicolons",
+    "variety_type": "How the variety is bred or listed: hybrid | opv | self_pollinated | vegetative | lineage | new | extant_vck | extant_notified | farmer | edv; other spellings stay in lower case",
+    "year_release": "First year that the register gives for release, registration or application",
+    "breeder": "Who bred the variety or applied for it",
+    "maintainer": "Who keeps the seed pure",
+    "status": "What the register says about the state of the record, unchanged",
+    "release_status": "The same state in one vocabulary: released | registered | candidate | closed | withdrawn | unknown",
+    "ecology": "Where the variety grows well: zone, altitude or rainfall",
+    "notes": "Everything else that the register tells about the variety",
+    "source_url": "Address at which the record can be looked up",
+    "retrieved_at": "When the record was loaded, in UTC",
+    "country_inferred": "Whether a rule has set the country instead of the register",
+    "inference_basis": "The reason that this rule gives",
+    "review_flags": "What a person should look at, joined by semicolons; empty if nothing",
+    "_country_iso3_source": "What the register had as country before a rule replaced it",
 }
 
 TABLE_COMMENT = ("Crop variety release records harmonised from several national and "

@@ -10,10 +10,10 @@ r AS (
               WHEN regexp_matches(name, '(?i)^ARICA[- ]IER') THEN 'MLI'
               WHEN regexp_matches(name, '(?i)^GMB[\s\-]LS') THEN 'GMB'
               WHEN code = 'CRI' THEN 'GHA' END AS iso3,
-         CASE WHEN regexp_matches(name, '(?i)^ISRIZ') THEN 'variety name ''' || name || ''' matches ISRA Senegal rice naming'
-              WHEN regexp_matches(name, '(?i)^ARICA[- ]IER') THEN 'variety name ''' || name || ''' matches ARICA × IER Mali'
-              WHEN regexp_matches(name, '(?i)^GMB[\s\-]LS') THEN 'variety name ''' || name || ''' matches GMB LS = Gambia LowSubsistence'
-              WHEN code = 'CRI' THEN 'breeder ''CRI'' is Ghana Crops Research Institute' END AS basis
+         CASE WHEN regexp_matches(name, '(?i)^ISRIZ') THEN 'read from the name ' || name || ': the rice lines of Senegal''s research institute are numbered this way'
+              WHEN regexp_matches(name, '(?i)^ARICA[- ]IER') THEN 'read from the name ' || name || ': lines with this suffix were released by Mali''s institute'
+              WHEN regexp_matches(name, '(?i)^GMB[\s\-]LS') THEN 'read from the name ' || name || ': the country code of the Gambia stands in front'
+              WHEN code = 'CRI' THEN 'the breeder column holds only the code of a Ghanaian institute' END AS basis
   FROM c)
 SELECT source_record_id, variety_name, breeder, iso3 AS country_iso3, iso3 IS NOT NULL AS inferred, basis
 FROM r
