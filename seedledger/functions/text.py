@@ -96,6 +96,11 @@ def collapse_whitespace(c: Column | str) -> Column:
     return strip(F.regexp_replace(col_(c), WHITESPACE_CLASS + "+", " "))
 
 
+def match_name(c: Column | str) -> Column:
+    """Letters and digits in upper case: ``Zm-606``, ``ZM 606`` and ``zm606`` are one name."""
+    return F.regexp_replace(F.upper(col_(c)), r"[^\p{L}\p{Nd}]", "")
+
+
 def is_json(text: Column | str) -> Column:
     """True where the text is exactly one JSON value, of any size (null: false).
 

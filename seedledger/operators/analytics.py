@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from .. import vocab
 from ..functions.normalise import literal_map
-from ..functions.text import is_empty, strip, strip_or_empty
+from ..functions.text import collapse_whitespace, is_blank, is_empty, match_name, strip, strip_or_empty
 from ..session import checkpoint_dir
+from .components import components
 
 
 def rows_by_source(catalogue: DataFrame) -> DataFrame:
@@ -424,9 +425,8 @@ def merge_varieties(catalogue: DataFrame) -> DataFrame:
     Names match by their letters and digits in upper case.  Rows are counted per
     spelling first, so a variety with many records moves few rows.
     """
-    match_name = F.regexp_replace(F.upper("variety_name"), r"[^\p{L}\p{Nd}]", "")
     key = ["country_iso3", "crop", "match_name"]
-    spelt = (catalogue.withColumn("match_name", match_name).filter(F.col("match_name") != "")
+    spelt = (catalogue.withColumn("match_name", match_name("variety_name")).filter(F.col("match_name") != "")
              .groupBy(*key, "variety_name")
              .agg(F.count("*").alias("n"), F.collect_set("source").alias("in"),
                   F.min("year_release").alias("first"), F.max("year_release").alias("last")))
@@ -437,6 +437,55 @@ def merge_varieties(catalogue: DataFrame) -> DataFrame:
                  F.sum("n").alias("n_records"), F.min("first").alias("first_year"), F.max("last").alias("last_year")))
 
 
+def trace_varieties(catalogue: DataFrame) -> DataFrame:
+    """One row per variety of a crop, whatever the names it is listed under.
+
+    Rows belong together if their names match (see ``merge_varieties``), or if an alias of
+    one is the name of the other, through any number of rows.  An alias that is nobody's
+    name links nothing, since aliases also name breeders.  Rows are counted per name first,
+    so links and names alone are shuffled again.
+    """
+    rows = catalogue.withColumn("name", F.struct("crop", match_name("variety_name").alias("match_name"))) \
+        .where("name.match_name != ''")
+    named = (rows.groupBy("name")
+             .agg(F.count("*").alias("n"), F.min("year_release").alias("first"), F.collect_set("country_iso3").alias("at"),
+                  F.collect_set("source").alias("in")))
+    aliases = rows.select("name", F.explode(F.split("variety_aliases", ";")).alias("alias")).select(
+        F.col("name").alias("a"), F.struct("name.crop", match_name("alias").alias("match_name")).alias("b"))
+    links = aliases.where("a != b").distinct().join(named.select(F.col("name").alias("b")), "b", "left_semi")
+    joined = named.join(components(links), F.col("name") == F.col("node"), "left")
+    distinct = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+    return (joined.groupBy(F.coalesce("component", "name").alias("least"))
+            .agg(F.array_sort(F.collect_list("name.match_name")).alias("names"), distinct("at").alias("countries"),
+                 distinct("in").alias("sources"), F.sum("n").alias("n_records"), F.min("first").alias("first_year"))
+            .select("least.crop", F.col("least.match_name").alias("variety"), "names", "countries", "sources", "n_records",
+                    "first_year"))
+
+
+def unresolved_breeders(catalogue: DataFrame, regional: tuple[str, ...] = ("cimmyt_maize",)) -> DataFrame:
+    """Breeders of rows that lack a country, with the countries that they have elsewhere.
+
+    Breeders match by their letters in upper case and with single spaces.  Rows of the
+    ``regional`` sources belong to a region and lack nothing.  ``countries`` counts the rows
+    with a country that no rule inferred, most rows first; it suggests the next inference
+    pattern.
+    """
+    lacks = is_blank("country_iso3") | (F.col("country_iso3") == vocab.PLACEHOLDER_ISO3)
+    open_row = lacks & ~F.coalesce(F.col("source").isin(*regional), F.lit(False))
+    known = ~lacks & F.coalesce(~F.col("country_inferred"), F.lit(False))
+    counted = (catalogue.select(F.upper(collapse_whitespace("breeder")).alias("breeder_key"),
+                                F.when(open_row, F.struct("source")).alias("open"), F.when(known, F.col("country_iso3")).alias("country"))
+               .where("breeder_key != '' and (open is not null or country is not null)")
+               .groupBy("breeder_key", "open", "country").agg(F.count("*").alias("n")))
+    ranked = F.array_sort(F.collect_list(F.when(F.col("country").isNotNull(), F.struct((-F.col("n")).alias("less"), "country"))))
+    return (counted.groupBy("breeder_key")
+            .agg(F.sum(F.when(F.col("open").isNotNull(), F.col("n"))).alias("n_rows"),
+                 F.array_sort(F.collect_set("open.source")).alias("sources"), ranked.alias("ranked"))
+            .where("n_rows > 0")
+            .select("breeder_key", "n_rows", "sources", F.transform("ranked", lambda c: F.struct(
+                c["country"].alias("country_iso3"), (-c["less"]).alias("n_rows"))).alias("countries")))
+
+
 def build_changes(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ("retrieved_at",)) -> DataFrame:
     """Records added, removed or changed between two builds, and in which columns.
 
