@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedledger.llm.components import components
 from seedledger.llm.shingle_join import (POSTING, Shingler, Similarity, leader_pairs, link_texts, open_crowds,
                                          rare_first_links, suffix_filter, verify)
 from seedledger.llm.storage import stored
+from seedledger.operators.components import components
 
 BANDS, BAND_ROWS = 40, 5
 # Shingles that are permuted for all coordinates at once.

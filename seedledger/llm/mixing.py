@@ -5,7 +5,8 @@ is r times its size is taken floor(r) times, and once more with a probability:
 the fraction of r.  The fractions are rounded by the pivotal method: two documents
 at a time exchange probability, weighted by their size, until one of them is in or
 out.  The words taken stay constant through every exchange, so a source misses its
-target by no more than its last open document.
+target by no more than its last open document.  Where that one is long, smaller documents
+of the source are opened again to make up for it.
 
 Documents are settled in blocks; each block leaves at most one open document, and
 those meet in blocks again, so the work is a reduction tree with one small shuffle
@@ -24,6 +25,8 @@ from seedledger.llm.storage import checkpointed
 # Documents settled together in one block, on average.
 BLOCK = 512
 MOST_COPIES = 3
+# Share of its target by which a source may miss it without a correction.
+TOLERANCE = 0.01
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ITEM = "struct<size:bigint,doc_id:bigint,n:bigint,extra:bigint,p:double>"
@@ -123,6 +126,36 @@ def round_fractions(items: DataFrame, seed: int, block: int = BLOCK) -> DataFram
             .select("source", "doc_id", "size", "n", (F.col("extra") + F.col("p").cast("long")).alias("extra")))
 
 
+def close_gaps(items: DataFrame, sources: DataFrame, seed: int, most_copies: int = MOST_COPIES) -> DataFrame:
+    """Brings sources nearer to their targets after the first rounding.
+
+    The documents of at most half the missing (or surplus) size are opened again, each with
+    the same small probability of one copy more (or less), and settled as before.  So the
+    gap at least halves each time, until it is within ``TOLERANCE`` or no document fits it.
+    ``sources`` has ``of_source``, ``ratio`` and ``target``.
+    """
+    same = F.col("source").eqNullSafe(F.col("of_source"))
+    copies = F.col("n") * F.floor("ratio") + F.col("extra")
+    while True:
+        seed, items = seed + 1, checkpointed(items)
+        known = items.join(sources, same).select(*items.columns, "target", copies.alias("copies"))
+        gaps = (known.groupBy("source", "target").agg((F.col("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+                .where(F.abs("gap") > TOLERANCE * F.col("target")).select(F.col("source").alias("gap_source"), "gap"))
+        fits = (F.col("size") > 0) & (F.col("size") <= F.abs("gap") / 2) & F.when(
+            F.col("gap") > 0, F.col("copies") < most_copies * F.col("n")).otherwise(F.col("copies") > 0)
+        near = known.join(gaps, F.col("source").eqNullSafe(F.col("gap_source")), "left").withColumn("fits", F.coalesce(fits, F.lit(False)))
+        moved = checkpointed(near.where("fits").groupBy(F.col("source").alias("open_source"))
+                             .agg(F.sum("size").alias("open_size")))
+        if moved.isEmpty():
+            return items
+        chance = F.least(F.abs("gap") / F.col("open_size"), F.lit(1.0))
+        opened = near.join(moved, F.col("source").eqNullSafe(F.col("open_source")), "left").select(
+            "source", "doc_id", "size", "n",
+            (F.col("extra") - (F.col("fits") & (F.col("gap") < 0)).cast("long")).alias("extra"),
+            F.when(~F.col("fits"), 0.0).when(F.col("gap") > 0, chance).otherwise(1 - chance).alias("p"))
+        items = round_fractions(opened, seed)
+
+
 def plan_mix(docs: DataFrame, weights: tuple[float, ...], seed: int = 0,
              most_copies: int = MOST_COPIES) -> DataFrame:
     """How often each document is taken.
@@ -146,7 +179,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...], seed: int = 0,
     items = rows.join(named, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "source", "doc_id", "size", "n", F.floor(parts).alias("extra"),
         F.when(F.col("size") > 0, parts - F.floor(parts)).otherwise(0.0).alias("p"))
-    return round_fractions(items, seed).join(named, F.col("source").eqNullSafe(F.col("of_source"))).select(
+    rounded = close_gaps(round_fractions(items, seed), named, seed, most_copies)
+    return rounded.join(named, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "source", "doc_id", "size", "n", (F.col("n") * F.floor("ratio") + F.col("extra")).alias("copies"),
         "source_size", "target")
 

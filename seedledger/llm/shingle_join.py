@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedledger.llm import bit_filters
-from seedledger.llm.components import components
 from seedledger.llm.storage import stored
+from seedledger.operators.components import components
 
 # Counters of the shingle frequencies, in bytes (four for each).
 COUNTER_BYTES = 1 << 20

@@ -1,6 +1,7 @@
 """Finding toxic passages by maximum-scoring segments.
 
-Words are weighed by their beginnings, so inflected forms count together.  Weights are
+Words are weighed by their beginnings, so inflected forms count together, and as a whole.
+Scripts without spaces are read as short runs from every character on.  Weights are
 log-odds between toxic and other labelled documents, smoothed by a Dirichlet prior that
 holds the counts of the whole corpus.  A linear scan finds every passage whose weights
 add up to a maximum.  Extreme-value statistics say how surprising such passages are in a
@@ -10,6 +11,7 @@ text of that length, and the labelled documents turn surprise into a probability
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -39,6 +41,12 @@ HELD_WORDS = 300_000
 
 _LETTERS = bytes(c if chr(c).isalpha() or c > 0x7F else 0x20 for c in bytes(range(256)).lower())
 
+# A character of a script that sets no spaces between words (Thai, Lao, Burmese, Khmer,
+# kana and Chinese characters), and how many of them are read as one word.
+_UNSPACED = rb"(?:\xE0[\xB8-\xBB].|\xE1[\x80-\x82\x9E\x9F].|\xE3[\x81-\x83\x90-\xBF].|[\xE4-\xE9]..)"
+UNSPACED_CHARACTER = re.compile(_UNSPACED, re.DOTALL)
+UNSPACED_WORD = re.compile(rb"(?=(" + _UNSPACED + rb"{1,3}))" + _UNSPACED + rb"|(?:(?!" + _UNSPACED + rb").)+", re.DOTALL)
+
 COUNTS = "start binary, n_all long, n_toxic long, n_other long"
 FOUND = "score double, passages array<struct<first:int,last:int,weight:double>>"
 _ARROW_FOUND = pa.struct([
@@ -58,12 +66,19 @@ class ToxicityModel:
 
 
 def words_of(text: bytes | None) -> list[bytes]:
-    """Lower-cased words: runs of ASCII letters and non-ASCII characters."""
-    return (text or b"").translate(_LETTERS).split()
+    """Lower-cased words: runs of ASCII letters and non-ASCII characters.
+
+    In scripts without spaces, every character starts a word of up to three characters.
+    """
+    words = (text or b"").translate(_LETTERS).split()
+    if not text or not UNSPACED_CHARACTER.search(text):
+        return words
+    return [found[1] or found[0] for word in words for found in UNSPACED_WORD.finditer(word)]
 
 
 def beginnings(word: bytes) -> set[bytes]:
-    return {word[:n] for n in BEGINNINGS}
+    """The beginnings of a word, and the word itself."""
+    return {word, *(word[:n] for n in BEGINNINGS)}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +191,7 @@ def _calibrate(model: ToxicityModel, labelled: DataFrame, most: int = 60) -> Tox
 
 
 class _Weights(dict):
-    """Weights of words: that of their longest weighted beginning, or 0."""
+    """Weights of words: their own, else that of their longest weighted beginning, or 0."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
@@ -188,7 +203,7 @@ class _Weights(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) > HELD_WORDS:
             self.clear()
-        known = (self.model.weights.get(word[:n]) for n in reversed(BEGINNINGS))
+        known = (self.model.weights.get(start) for start in (word, *(word[:n] for n in reversed(BEGINNINGS))))
         value = self[word] = next((weight for weight in known if weight), 0.0)
         return value
 

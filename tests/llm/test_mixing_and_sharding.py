@@ -35,6 +35,17 @@ def test_taken_words_meet_targets_and_reruns_agree(spark):
     assert mixed.count() == plan.agg(F.sum("copies")).first()[0]
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark):
+    # One document holds half of its source's words.
+    rows = [(i, "w " * (4000 if i == 0 else 1 + i % 9), "a") for i in range(800)] + [(i, "w " * 50, "b") for i in range(800, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(docs, (1, 2))
+    per_source = plan.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"),
+                                            F.first("target").alias("target")).collect()
+    assert all(abs(r.taken - r.target) <= max(50, 0.02 * r.target) for r in per_source)
+    assert plan.where("copies > 3 * n or copies < 0").count() == 0
+
+
 def test_rounding_is_fair(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "if(id % 2 = 0, 'w', 'w w w') as text", "if(id < 3000, 'a', 'b') source")
     plan = mixing.plan_mix(docs, (1, 1), seed=5).where("source = 'a'")
