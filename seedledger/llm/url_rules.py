@@ -10,7 +10,7 @@ one of its tokens leads to.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedledger.llm.storage import stored
@@ -57,15 +57,17 @@ def tokens_of(host: Column, path: Column) -> Column:
     top = F.slice(labels, F.greatest(last, F.lit(1)), 1)
     words = F.split(F.array_join(F.slice(labels, 1, F.greatest(last - 1, F.lit(0))), "-"), "-")
     parts = F.filter(F.split(path, "/"), lambda x: ~x.rlike(r"^[0-9]+(\.[a-z]+)?$"))
-    marked = [F.transform(F.filter(items, lambda x: x != ""), lambda x, m=mark: F.concat(F.lit(m), x))
-              for mark, items in (("top:", top), ("word:", words), ("path:", parts))]
-    return F.array_sort(F.array_distinct(F.concat(*marked)))
+
+    def marked(mark: str, items: Column) -> Column:
+        return F.transform(F.filter(items, lambda x: x != ""), lambda x: F.concat(F.lit(mark), x))
+
+    return F.array_sort(F.array_distinct(F.concat(marked("top:", top), marked("word:", words), marked("path:", parts))))
 
 
 def holders(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """The rows of ``sets`` with each ``rule`` whose tokens are all among their ``tokens``.
 
-    ``sets`` has distinct ``tokens``.  Every rule is found through one token only, its
+    Every rule is found through one token only, its
     rarest among the sets.
     """
     counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
@@ -75,37 +77,53 @@ def holders(sets: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("rule", "tokens")) == 0).drop("token"))
 
 
-def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The smallest token combinations that predict a block, as ``tokens``.
+def named_sets(sets: DataFrame, names: DataFrame) -> DataFrame:
+    """``items`` for each of the distinct ``tokens`` of ``sets``: the names of its tokens."""
+    return (sets.select("tokens", F.explode("tokens").alias("token")).join(names, "token")
+            .groupBy("tokens").agg(F.collect_set("name").alias("items")))
+
+
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS,
+               min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """The smallest token combinations that predict a block, and the ``name`` of each ``token``.
 
     ``labelled`` has ``tokens`` and ``blocked``.  A rule rests on ``min_urls`` blocked
-    URLs at least.  Tokens that predict a block alone are taken first and left out of the
-    combinations, since a rule that contains a smaller one blocks no further URL.
+    URLs at least.  Tokens that occur in the same labelled URLs share a name, and a rule's
+    ``tokens`` are such names: any token of a name will do.  So many segments that a site's
+    URLs have in common are one item, not all their combinations.  Tokens that predict a
+    block alone are taken first and left out of the combinations, since a rule that contains
+    a smaller one blocks no further URL.
     """
     sets = stored(labelled.groupBy("tokens").agg(F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")))
     sure = F.col("n_blocked") >= min_confidence * F.col("n_urls")
     totals = [F.sum(n).alias(n) for n in ("n_urls", "n_blocked")]
-    single = stored(sets.select(F.explode("tokens").alias("token"), "n_urls", "n_blocked").groupBy("token").agg(*totals)
-                    .where(F.col("n_blocked") >= min_urls).select("token", sure.alias("sure")))
-    alone = single.where("sure").select(F.array("token").alias("tokens"))
-
-    open_tokens = (sets.where("n_blocked > 0").select("tokens", F.explode("tokens").alias("token"))
-                   .join(single.where("not sure"), "token").groupBy("tokens").agg(F.collect_list("token").alias("items")))
-    baskets = stored(labelled.where("blocked").join(open_tokens, "tokens").select("items"))
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "tokens")).alias(f"mark_{seed}") for seed in (1, 2)]
+    alike = Window.partitionBy("mark_1", "mark_2")
+    single = stored(sets.select("*", F.explode("tokens").alias("token")).groupBy("token").agg(*totals, *marks)
+                    .where(F.col("n_blocked") >= min_urls)
+                    .select("token", F.min("token").over(alike).alias("name"), sure.alias("sure")))
+    names = single.select("token", "name")
+    alone = single.where("sure and token = name").select(F.array("name").alias("tokens"))
+
+    open_sets = stored(named_sets(sets, single.where("not sure")))
+    baskets = stored(labelled.where("blocked").join(open_sets, "tokens").select("items"))
     n_baskets = baskets.count()
     if n_baskets < min_urls:
-        return alone
+        return alone, names
     # Half a URL less, so that rounding never asks for one more.
     model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / n_baskets).fit(baskets)
     frequent = stored(model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("tokens")))
-    joint = stored(holders(sets, frequent).groupBy("rule").agg(*totals).where(sure).select(F.col("rule").alias("tokens")))
+    counted = sets.join(open_sets, "tokens").select(F.col("items").alias("tokens"), "n_urls", "n_blocked")
+    joint = stored(holders(counted, frequent).groupBy("rule").agg(*totals).where(sure).select(F.col("rule").alias("tokens")))
     implied = holders(joint, joint).where(F.size("rule") < F.size("tokens")).select("tokens")
-    return stored(alone.unionByName(joint.join(implied, "tokens", "left_anti")))
+    return stored(alone.unionByName(joint.join(implied, "tokens", "left_anti"))), names
 
 
-def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``tokens`` of ``token_sets`` that contain all tokens of a rule."""
-    return holders(token_sets.select("tokens").distinct(), rules).select("tokens").distinct()
+def match_rules(token_sets: DataFrame, rules: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` of ``token_sets`` that fit a rule."""
+    sets = named_sets(token_sets.select("tokens").distinct(), names)
+    return (holders(sets.select(F.col("tokens").alias("of"), F.col("items").alias("tokens")), rules)
+            .select(F.col("of").alias("tokens")).distinct())
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame,
@@ -123,8 +141,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: Da
                           tokens_of(F.col("host"), F.col("path")).alias("tokens"))
     taught = labelled.where("blocked is not null").select(
         tokens_of(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "blocked")
-    mined = mine_rules(taught, min_urls, min_confidence)
-    blocked = match_rules(listed.where("listed is null"), mined).select(F.col("tokens").alias("blocked"))
+    blocked = match_rules(listed.where("listed is null"), *mine_rules(taught, min_urls, min_confidence)).select(F.col("tokens").alias("blocked"))
     return listed.join(blocked, F.col("tokens") == F.col("blocked"), "left").select(
         "row", "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", F.when(F.col("blocked").isNotNull(), "block").otherwise("allow")).alias("verdict"))

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -61,3 +63,36 @@ def test_a_blocked_site_gets_its_rule_in_a_large_table(spark):
     urls = ["http://bad-site.org/x", "http://half.org/ads/x", "http://half.org/news/x", "http://other.org/ads/x", "http://fine1.org/x"]
     got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [("allow", "com", "/")], labelled)
     assert {r.row.url for r in got.collect() if r.verdict == "block"} == set(urls[:2])
+
+
+def test_many_shared_segments_are_mined_at_once_and_alike(spark):
+    shared = [f"seg{i}x" for i in range(30)]
+    path = "/".join(shared)
+    labelled = spark.createDataFrame(
+        [(f"http://one.org/{path}/{'good' if i % 2 else 'bad'}/{i}", i % 2 == 0) for i in range(120)]
+        + [(f"http://two.org/bad/{i}", False) for i in range(120)], "url string, blocked boolean")
+    urls = [f"http://new.org/{shared[7]}/bad/1", f"http://new.org/{shared[7]}/good/1", "http://new.org/bad/1", "http://one.org/bad"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = url_rules.judge_urls(pages, [], labelled).collect()
+    assert {r.row.url for r in got if r.verdict == "block"} == {urls[0], urls[3]}
+
+
+def test_mined_rules_equal_a_search_through_all_combinations(spark):
+    rng = random.Random(4)
+    tokens = [f"t{i}x" for i in range(7)]
+    taught = [(rng.sample(tokens, rng.randrange(1, 6)), None) for _ in range(300)]
+    taught = [(f"http://h/{'/'.join(t)}", {"t0x", "t1x"} <= set(t) or {"t2x", "t3x", "t4x"} <= set(t) or rng.random() < 0.05)
+              for t, _ in taught]
+    every = [c for n in range(1, 8) for c in itertools.combinations(tokens, n)]
+    segments = lambda url: set(url.split("/")[3:])
+
+    def blocks(rule):
+        known = [blocked for url, blocked in taught if set(rule) <= segments(url)]
+        return sum(known) >= 8 and sum(known) >= 0.9 * len(known)
+
+    rules = [set(c) for c in every if blocks(c)]
+    urls = [f"http://new/{'/'.join(c)}" for c in every]
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [],
+                               spark.createDataFrame(taught, "url string, blocked boolean"), min_urls=8)
+    want = {u for u in urls if any(r <= segments(u) for r in rules)}
+    assert rules and {r.row.url for r in got.collect() if r.verdict == "block"} == want
