@@ -7,8 +7,9 @@ must share one among the first few of each set.  Length, positional and suffix f
 discard most of the pairs that meet, and the rest are verified on their whole texts.
 
 Where many documents meet in one shingle, they are first compared with a few of their
-number only.  A second round then covers the pairs that these links do not connect, so
-large groups of near copies cost little more than their size and no group is missed.
+number only.  A second round then covers the pairs that these links do not connect.  Small
+groups are compared in full.  For large ones it orders the shingles of their documents by
+exact numbers, so that they meet where they are alike and not in every common phrase.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedledger.llm import bit_filters
@@ -32,6 +33,8 @@ COUNTER_BYTES = 1 << 20
 HISTOGRAM = 64
 # Documents of a group that the others are compared with first.
 LEADERS = 3
+# Leaders in the second round, which so compares all documents of groups with one more.
+MORE_LEADERS = 15
 # Documents compared with one leader in one task.
 MEMBERS = 256
 # Words remembered with their hashes by a task.
@@ -64,6 +67,10 @@ class Similarity:
     def prefix(self, size: int) -> int:
         return size - self.least_size(size) + 1
 
+    def long_prefix(self, size: int) -> int:
+        """So many of the rarest shingles that similar sets share ``percent`` / 1000 of the smaller set among them."""
+        return size - self.least_size(size) - (-self.percent * size // 1000)
+
 
 class _WordHashes(dict):
     """Hashes of words, each computed once."""
@@ -130,8 +137,8 @@ def _add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.view(np.uint32) + b.view(np.uint32)).view(np.uint8)
 
 
-def _prefixes(shared, rule: Similarity):
-    """The rarest shingles of each text with their places in the order."""
+def _prefixes(shared, rule: Similarity, length):
+    """The rarest shingles of each text with their places in the order, as many as ``length`` gives for its size."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, counts = Shingler(rule.words), shared.value
         for batch in batches:
@@ -140,7 +147,7 @@ def _prefixes(shared, rule: Similarity):
                 shingles = shingler.shingles(shingler.words(text.as_py()))
                 size = len(shingles)
                 if size:
-                    first = shingles[np.lexsort((shingles, counts[_slots(shingles)]))][:rule.prefix(size)]
+                    first = shingles[np.lexsort((shingles, counts[_slots(shingles)]))][:length(size)]
                     parts.append((first.view(np.int64), np.full(len(first), doc_id), np.full(len(first), size),
                                   np.arange(len(first))))
             if parts:
@@ -157,8 +164,8 @@ def may_link(rule: Similarity, size_a, at_a, size_b, at_b):
             & (np.minimum(size_a - at_a, size_b - at_b) >= rule.least_overlap(size_a, size_b)))
 
 
-def _meet_leaders(rule: Similarity):
-    """Pairs each document with the first ``LEADERS`` ones of every shingle.
+def _meet_leaders(rule: Similarity, leaders: int):
+    """Pairs each document with the first ``leaders`` ones of every shingle.
 
     Rows come sorted by shingle and document.  Only the leaders of the last shingle
     are carried to the next batch, whatever the size of a group.
@@ -174,12 +181,12 @@ def _meet_leaders(rule: Similarity):
             start = np.repeat(starts, np.diff(np.r_[starts, len(shingle)]))
             place = np.arange(len(shingle)) - start
             found = []
-            for k in range(LEADERS):
+            for k in range(leaders):
                 b = np.flatnonzero(place > k)
                 a = start[b] + k
                 good = may_link(rule, size[a], at[a], size[b], at[b]) & (doc_id[a] != doc_id[b])
                 found.append(np.stack([doc_id[a[good]], doc_id[b[good]]]))
-            carried = rows[:, starts[-1]:starts[-1] + LEADERS]
+            carried = rows[:, starts[-1]:starts[-1] + leaders]
             a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_PAIR)
 
@@ -253,10 +260,46 @@ def open_crowds(postings: DataFrame, linked: DataFrame) -> DataFrame:
     return grouped.join(split.where("low < high").select("shingle"), "shingle")
 
 
-def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> DataFrame:
-    """The unconnected pairs of crowded shingles that pass the length and positional filters."""
-    open_groups = open_crowds(postings, linked)
-    x, y = open_groups.alias("x"), open_groups.alias("y")
+def with_company(postings: DataFrame, rule: Similarity) -> DataFrame:
+    """The ids of documents that can have a similar one, by how many shingles of their long prefix others have too.
+
+    A similar document has at least ``percent`` per cent of the size, so the smaller of
+    the two shares this part of ``percent`` / 1000.
+    """
+    met = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    return (postings.join(met, "shingle").groupBy("doc_id", "size").count()
+            .where(100_000 * F.col("count") >= rule.percent ** 2 * F.col("size")).select("doc_id"))
+
+
+def _shingle_sets(rule: Similarity):
+    def sets(texts: pa.Array) -> pa.Array:
+        shingler = Shingler(rule.words)
+        return pa.array([shingler.shingles(shingler.words(text.as_py())).view(np.int64) for text in texts],
+                        pa.list_(pa.int64()))
+
+    return F.arrow_udf(sets, "array<long>").asNondeterministic()
+
+
+def telling_postings(texts: DataFrame, unsettled: DataFrame, rule: Similarity) -> DataFrame:
+    """The rarest shingles of the ``unsettled`` documents, by their exact numbers among these.
+
+    Shingles that occur in one component only come first in the order.  They take their
+    places but are left out, as they lead to no other component.
+    """
+    each = stored(texts.join(unsettled, "doc_id").select("doc_id", "component", _shingle_sets(rule)("text").alias("shingles"))
+                  .select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    across = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).where("low < high").select("shingle", "n")
+    document = Window.partitionBy("doc_id")
+    at = F.col("size") - F.count("*").over(document) + F.row_number().over(document.orderBy("n", "shingle")) - 1
+    return (each.join(across, "shingle").withColumn("at", at)
+            .where(100 * (F.col("size") - F.col("at")) >= rule.percent * F.col("size"))
+            .select("shingle", "doc_id", "size", "at", "component"))
+
+
+def separate_pairs(postings: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs from different components that share a shingle and pass the length and positional filters."""
+    x, y = postings.alias("x"), postings.alias("y")
     larger, smaller = F.greatest("x.size", "y.size"), F.least("x.size", "y.size")
     left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     alike = ((100 * smaller >= rule.percent * larger)
@@ -265,10 +308,10 @@ def crowded_pairs(postings: DataFrame, linked: DataFrame, rule: Similarity) -> D
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def leader_pairs(postings: DataFrame, rule: Similarity) -> DataFrame:
+def leader_pairs(postings: DataFrame, rule: Similarity, leaders: int = LEADERS) -> DataFrame:
     """The pairs of each document with the leaders of its keys."""
     return stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
-                  .mapInArrow(_meet_leaders(rule), PAIR).distinct())
+                  .mapInArrow(_meet_leaders(rule, leaders), PAIR).distinct())
 
 
 def rare_first_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
@@ -276,11 +319,21 @@ def rare_first_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, r
     counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
                                         1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
     shared = texts.sparkSession.sparkContext.broadcast(counts)
-    postings = stored(texts.mapInArrow(_prefixes(shared, rule), POSTING))
+    postings = stored(texts.mapInArrow(_prefixes(shared, rule, rule.prefix), POSTING))
     first = leader_pairs(postings, rule)
     links = stored(verify(suffix_filter(first, sizes, rule), texts, rule))
-    more = stored(suffix_filter(crowded_pairs(postings, components(links), rule).join(first, ["a", "b"], "left_anti"),
-                                sizes, rule))
+    crowds = stored(open_crowds(postings, components(links)))
+    if crowds.isEmpty():
+        return links
+    large = stored(crowds.groupBy("shingle").count().where(F.col("count") > MORE_LEADERS + 1).select("shingle"))
+    pairs = leader_pairs(crowds.join(large, "shingle", "left_anti").select("shingle", "doc_id", "size", "at"), rule, MORE_LEADERS)
+    unsettled = stored(crowds.join(large, "shingle", "left_semi").select("doc_id", "component").distinct())
+    if not unsettled.isEmpty():
+        heads = stored(texts.join(unsettled, "doc_id", "left_semi").mapInArrow(
+            _prefixes(shared, rule, rule.long_prefix), POSTING))
+        unsettled = stored(unsettled.join(with_company(heads, rule), "doc_id"))
+        pairs = pairs.unionByName(separate_pairs(stored(telling_postings(texts, unsettled, rule)), rule))
+    more = stored(suffix_filter(pairs.distinct().join(first, ["a", "b"], "left_anti"), sizes, rule))
     return links if more.isEmpty() else links.unionByName(verify(more, texts, rule))
 
 

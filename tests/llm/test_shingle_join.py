@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from seedledger.llm.components import components
+from seedledger.llm import shingle_join
 from seedledger.llm.shingle_join import Similarity, keep_one_of_each, link_documents
+from seedledger.operators.components import components
 
 from .small import DOCS, no_documents, odd_documents, prose
 
@@ -73,3 +75,24 @@ def test_different_texts_with_one_id(spark):
     kept = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
     assert len(kept) == 5 and {(1, copied), (2, unique), (4, prose(5, 80)), (4, None)} < set(kept)
     assert len({(4, near), (4, f"{near} end")} & set(kept)) == 1
+
+
+def test_unlike_texts_with_a_common_passage_are_not_paired(spark, monkeypatch):
+    """A crowd that shares a passage but no links must not be compared pair by pair."""
+    passage, paired = prose(1, 150), []
+    rows = [(i, f"{passage} {prose(100 + i, 50)}") for i in range(80)]
+    rows += [(100 + i, f"{passage} {prose(100 + i, 50)} end") for i in range(70, 80)]  # each near one of the crowd
+    join = shingle_join.separate_pairs
+
+    def counted(*args):
+        pairs = join(*args)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "separate_pairs", counted)
+    # Counters that tell nothing, as in a corpus with far more shingles than counters.
+    monkeypatch.setattr(shingle_join.bit_filters, "collect_merged",
+                        lambda *args: np.zeros((1, shingle_join.COUNTER_BYTES), np.uint8))
+    got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(4, 85)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows, 4, 85)
+    assert paired and sum(paired) < len(rows)
