@@ -83,9 +83,9 @@ def banded_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, rule:
     pairs would grow with the square of the crowd.  Those texts are joined through their
     rarest shingles instead, which tell them apart.
     """
-    bands = stored(texts.mapInArrow(_post_bands(rule), POSTING))
-    links = stored(verify(suffix_filter(leader_pairs(bands, rule), sizes, rule), texts, rule))
-    unsettled = stored(open_crowds(bands, components(links)).select("doc_id").distinct())
+    pairs, crowds = leader_pairs(texts.mapInArrow(_post_bands(rule), POSTING), rule)
+    links = stored(verify(stored(suffix_filter(pairs, sizes, rule)), texts, rule))
+    unsettled = stored(open_crowds(crowds, components(links)).select("doc_id").distinct())
     if unsettled.isEmpty():
         return links
     rest = stored(texts.join(unsettled, "doc_id", "left_semi"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedledger.llm import bit_filters
+from seedledger.llm.key_filter import may_hold
 from seedledger.llm.storage import stored
 from seedledger.operators.components import components
 
@@ -47,6 +48,8 @@ _POSTING = pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64()), ("size",
 POSTING = "shingle long, doc_id long, size int, at int"
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 PAIR = "a long, b long"
+_MEETING = pa.schema([*_PAIR, *_POSTING])
+MEETING = f"{PAIR}, {POSTING}"
 
 
 @dataclass(frozen=True)
@@ -165,20 +168,22 @@ def may_link(rule: Similarity, size_a, at_a, size_b, at_b):
 
 
 def _meet_leaders(rule: Similarity, leaders: int):
-    """Pairs each document with the first ``leaders`` ones of every shingle.
+    """Pairs each document with the first ``leaders`` ones of every shingle, and passes on
+    the postings of crowds: shingles with more documents than these pairs compare in full.
 
-    Rows come sorted by shingle and document.  Only the leaders of the last shingle
-    are carried to the next batch, whatever the size of a group.
+    Rows come sorted by shingle and document.  Only the first documents of the last
+    shingle are carried to the next batch, whatever the size of a group.
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = np.zeros((4, 0), np.int64)
+        carried, passed_on = np.zeros((4, 0), np.int64), False
         for batch in batches:
-            rows = np.concatenate([carried, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
-            if not rows.shape[1]:
+            if not batch.num_rows:
                 continue
+            rows = np.concatenate([carried, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
             shingle, doc_id, size, at = rows
             starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
-            start = np.repeat(starts, np.diff(np.r_[starts, len(shingle)]))
+            lengths = np.diff(np.r_[starts, len(shingle)])
+            start = np.repeat(starts, lengths)
             place = np.arange(len(shingle)) - start
             found = []
             for k in range(leaders):
@@ -186,9 +191,15 @@ def _meet_leaders(rule: Similarity, leaders: int):
                 a = start[b] + k
                 good = may_link(rule, size[a], at[a], size[b], at[b]) & (doc_id[a] != doc_id[b])
                 found.append(np.stack([doc_id[a[good]], doc_id[b[good]]]))
-            carried = rows[:, starts[-1]:starts[-1] + leaders]
-            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_PAIR)
+            crowded = np.repeat(lengths > leaders + 1, lengths)
+            if passed_on:
+                crowded[:carried.shape[1]] = False
+            carried, passed_on = rows[:, starts[-1]:starts[-1] + leaders + 1], lengths[-1] > leaders + 1
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+            for columns, schema in ((pairs, _PAIR), (rows[:, crowded], _POSTING)):
+                given = {f.name: pa.array(c, f.type) for c, f in zip(columns, schema)}
+                yield pa.RecordBatch.from_arrays(
+                    [given.get(f.name, pa.nulls(columns.shape[1], f.type)) for f in _MEETING], schema=_MEETING)
 
     return meet
 
@@ -236,25 +247,26 @@ def verify(pairs: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The distinct ``pairs`` (leader ``a``, member ``b``) that are similar.
 
     Members are dealt to parts of about ``MEMBERS``, each of which receives the text of
-    its leader, so a leader with many members is no single task.
+    its leader, so a leader with many members is no single task.  Texts without pairs are
+    not shuffled.
     """
     count = pairs.groupBy(F.col("a").alias("of")).agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
     dealt = pairs.join(count, F.col("a") == F.col("of")).select(
         "a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
     seats = dealt.unionByName(dealt.select("a", "part", F.col("a").alias("b")).distinct())
-    seated = (texts.join(seats, F.col("doc_id") == F.col("b")).select("a", "part", "b", "text")
+    paired = may_hold(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id")))
+    seated = (texts.where(paired(F.xxhash64("doc_id"))).join(seats, F.col("doc_id") == F.col("b")).select("a", "part", "b", "text")
               .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b") != F.col("a")))
     return seated.mapInArrow(_compare(rule), PAIR)
 
 
-def open_crowds(postings: DataFrame, linked: DataFrame) -> DataFrame:
-    """The postings of crowded keys whose documents no link connects so far.
+def open_crowds(crowds: DataFrame, linked: DataFrame) -> DataFrame:
+    """The postings of ``crowds`` whose documents no link connects so far.
 
     A key with more documents than leaders has pairs that the first round left out.
     Those within one component need no comparison.
     """
-    crowds = postings.groupBy("shingle").count().where(F.col("count") > LEADERS + 1).select("shingle")
-    grouped = stored(postings.join(crowds, "shingle").join(linked, F.col("doc_id") == F.col("node"), "left")
+    grouped = stored(crowds.join(linked, F.col("doc_id") == F.col("node"), "left")
                      .select("shingle", "doc_id", "size", "at", F.coalesce("component", "doc_id").alias("component")))
     split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return grouped.join(split.where("low < high").select("shingle"), "shingle")
@@ -308,10 +320,15 @@ def separate_pairs(postings: DataFrame, rule: Similarity) -> DataFrame:
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
-def leader_pairs(postings: DataFrame, rule: Similarity, leaders: int = LEADERS) -> DataFrame:
-    """The pairs of each document with the leaders of its keys."""
-    return stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
-                  .mapInArrow(_meet_leaders(rule, leaders), PAIR).distinct())
+def leader_pairs(postings: DataFrame, rule: Similarity, leaders: int = LEADERS) -> tuple[DataFrame, DataFrame]:
+    """The pairs of each document with the leaders of its keys, and the postings of keys that have more pairs.
+
+    Both come from one pass, so the postings are shuffled once and never stored whole.
+    """
+    met = stored(postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
+                 .mapInArrow(_meet_leaders(rule, leaders), MEETING))
+    return (stored(met.where("a is not null").select("a", "b").distinct()),
+            met.where("a is null").select("shingle", "doc_id", "size", "at"))
 
 
 def rare_first_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
@@ -319,14 +336,13 @@ def rare_first_links(texts: DataFrame, sizes: DataFrame, described: DataFrame, r
     counts = bit_filters.collect_merged(described.where("segment is not null").select("segment", "content"),
                                         1, COUNTER_BYTES, _add_counts).view(np.uint32)[0]
     shared = texts.sparkSession.sparkContext.broadcast(counts)
-    postings = stored(texts.mapInArrow(_prefixes(shared, rule, rule.prefix), POSTING))
-    first = leader_pairs(postings, rule)
-    links = stored(verify(suffix_filter(first, sizes, rule), texts, rule))
-    crowds = stored(open_crowds(postings, components(links)))
+    first, crowds = leader_pairs(texts.mapInArrow(_prefixes(shared, rule, rule.prefix), POSTING), rule)
+    links = stored(verify(stored(suffix_filter(first, sizes, rule)), texts, rule))
+    crowds = stored(open_crowds(crowds, components(links)))
     if crowds.isEmpty():
         return links
     large = stored(crowds.groupBy("shingle").count().where(F.col("count") > MORE_LEADERS + 1).select("shingle"))
-    pairs = leader_pairs(crowds.join(large, "shingle", "left_anti").select("shingle", "doc_id", "size", "at"), rule, MORE_LEADERS)
+    pairs, _ = leader_pairs(crowds.join(large, "shingle", "left_anti").select("shingle", "doc_id", "size", "at"), rule, MORE_LEADERS)
     unsettled = stored(crowds.join(large, "shingle", "left_semi").select("doc_id", "component").distinct())
     if not unsettled.isEmpty():
         heads = stored(texts.join(unsettled, "doc_id", "left_semi").mapInArrow(
@@ -412,7 +428,11 @@ def keep_one_of_each(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
         F.min(F.struct("doc_id", "text_hash")).alias("best"))
     gone = stored(found.join(best, F.col("root") == F.col("of")).where(F.struct("doc_id", "text_hash") != F.col("best"))
                   .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
-    kept = docs.join(gone, (F.col("doc_id") == F.col("gone_id")) & (text_hash() == F.col("gone_hash")), "left_anti")
+    may_go = may_hold(gone.select(F.xxhash64("gone_id", "gone_hash")))(
+        F.xxhash64(F.col("doc_id").cast("long"), text_hash()))
+    # Most documents stay, and the filter tells so without shuffling their texts.
+    kept = docs.where(~may_go).union(docs.where(may_go).join(
+        gone, (F.col("doc_id") == F.col("gone_id")) & (text_hash() == F.col("gone_hash")), "left_anti"))
     repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept

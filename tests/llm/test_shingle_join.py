@@ -4,9 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seedledger.llm import shingle_join
+from seedledger.llm.key_filter import may_hold
 from seedledger.llm.shingle_join import Similarity, keep_one_of_each, link_documents
 from seedledger.operators.components import components
 
@@ -96,3 +99,43 @@ def test_unlike_texts_with_a_common_passage_are_not_paired(spark, monkeypatch):
     got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(4, 85)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute(rows, 4, 85)
     assert paired and sum(paired) < len(rows)
+
+
+def test_crowds_come_whole_and_once_with_the_pairs():
+    """However the batches cut the groups, one pass gives all pairs with leaders and the postings of crowds."""
+    groups = {1: 3, 2: 4, 3: 5, 4: 1, 5: 17, 6: 4}
+    rows = [(key, doc_id, 10, 0) for key, n in groups.items() for doc_id in range(100 * key, 100 * key + n)]
+    pairs = {(100 * key + a, 100 * key + b) for key, n in groups.items() for b in range(n) for a in range(min(b, 3))}
+    for length in (1, 2, 3, 5, 7, len(rows)):
+        batches = []
+        for i in range(0, len(rows), length):
+            cut = [pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + length]), shingle_join._POSTING)]
+            batches += [pa.RecordBatch.from_arrays(cut, schema=shingle_join._POSTING),
+                        pa.RecordBatch.from_pylist([], shingle_join._POSTING)]
+        met = [r for b in shingle_join._meet_leaders(Similarity(), 3)(iter(batches)) for r in b.to_pylist()]
+        assert {(r["a"], r["b"]) for r in met if r["a"] is not None} == pairs
+        assert [(r["shingle"], r["doc_id"], r["size"], r["at"]) for r in met if r["a"] is None] == [
+            r for r in rows if groups[r[0]] > 4]
+
+
+def test_filter_holds_every_key_and_few_others(spark):
+    keys, ids = spark.range(0, 50_000, 500), spark.range(50_000)
+    found = {r.id for r in ids.where(may_hold(keys.select(F.xxhash64("id")))(F.xxhash64("id"))).collect()}
+    assert set(range(0, 50_000, 500)) <= found and len(found) < 200
+    none = may_hold(keys.where("id < 0").select(F.xxhash64("id")))
+    assert ids.where(none(F.xxhash64("id"))).count() == 0
+
+
+def test_texts_that_stay_are_not_shuffled(spark, tmp_path):
+    rows = [(i, prose(i, 60)) for i in range(300)] + [(300, f"{prose(0, 60)} end")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = keep_one_of_each(spark.read.parquet(str(tmp_path / "docs")))
+        moved = kept._jdf.queryExecution().executedPlan().toString().split("Exchange ")[1:]
+        assert {r.doc_id for r in kept.collect()} == set(range(300))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    texts = [part for part in moved if "text#" in part.split("FileScan")[0]]
+    assert texts and all("ArrowEvalPython" in part for part in texts)
