@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedledger.llm.shingle_join import (POSTING, Shingler, Similarity, leader_pairs, link_texts, open_crowds,
-                                         rare_first_links, suffix_filter, verify)
+from seedledger.llm.shingle_join import (POSTING, Similarity, leader_pairs, link_texts, open_crowds, rare_first_links,
+                                         suffix_filter, verify)
+from seedledger.llm.shingles import shingle_sets
 from seedledger.llm.storage import stored
 from seedledger.operators.components import components
 
@@ -59,11 +60,10 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def _post_bands(rule: Similarity):
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(rule.words)
         for batch in batches:
             keys, ids, sizes = [np.zeros(0, np.uint64)], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if len(shingles := shingler.shingles(shingler.words(text.as_py()))):
+            for doc_id, (_, shingles) in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), rule.words)):
+                if len(shingles):
                     keys.append(band_keys(signature(shingles)))
                     ids.append(doc_id)
                     sizes.append(len(shingles))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from seedledger.llm import bit_filters
 from seedledger.llm.key_filter import may_hold
+from seedledger.llm.shingles import shingle_sets
 from seedledger.llm.storage import stored
 from seedledger.operators.components import components
 
@@ -38,8 +39,6 @@ LEADERS = 3
 MORE_LEADERS = 15
 # Documents compared with one leader in one task.
 MEMBERS = 256
-# Words remembered with their hashes by a task.
-HELD_WORDS = 100_000
 
 _INFO = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("digest", pa.binary()), ("n_shingles", pa.int64()),
                    ("histogram", pa.binary()), ("segment", pa.int32()), ("content", pa.binary())])
@@ -75,41 +74,6 @@ class Similarity:
         return size - self.least_size(size) - (-self.percent * size // 1000)
 
 
-class _WordHashes(dict):
-    """Hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-class Shingler:
-    """Turns texts into sorted arrays of shingle hashes."""
-
-    def __init__(self, n_words: int):
-        self.n_words = n_words
-        self.hashes = _WordHashes()
-
-    def words(self, text: bytes | None) -> list[bytes]:
-        """Words between ASCII white space, with A-Z in lower case."""
-        return (text or b"").lower().split()
-
-    def shingles(self, words: list[bytes]) -> np.ndarray:
-        """Distinct hashes of all runs of ``n_words`` words; fewer words are one run."""
-        if not words:
-            return np.zeros(0, np.uint64)
-        if len(self.hashes) > HELD_WORDS:
-            self.hashes.clear()
-        each = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        run = min(self.n_words, len(words))
-        count = len(words) - run + 1
-        mixed = np.full(count, run, np.uint64)
-        for i in range(run):
-            mixed = (mixed ^ each[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
-        return np.unique(mixed)
-
-
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTER_BYTES // 4)).astype(np.int64)
 
@@ -117,19 +81,18 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 def _describe(n_words: int):
     """A row for each document, then the shingle counts of the task."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, counts, seen = Shingler(n_words), np.zeros(COUNTER_BYTES // 4, np.uint32), set()
+        counts, seen = np.zeros(COUNTER_BYTES // 4, np.uint32), set()
         for batch in batches:
             rows = []
-            for doc_id, text_hash, text in zip(*[c.to_pylist() for c in batch.columns[:2]], batch.column(2)):
-                words = shingler.words(text.as_py())
-                shingles = shingler.shingles(words)
-                digest = xxhash.xxh3_128_digest(b" ".join(words))
+            for doc_id, text_hash, (words, shingles) in zip(
+                    *[c.to_pylist() for c in batch.columns[:2]], shingle_sets(batch.column(2), n_words)):
+                digest = xxhash.xxh3_128_digest(words.tobytes())
                 spread = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=HISTOGRAM)
                 rows.append({"doc_id": doc_id, "text_hash": text_hash, "digest": digest, "n_shingles": len(shingles),
                              "histogram": np.minimum(spread, 255).astype(np.uint8).tobytes()})
                 if digest not in seen:
                     seen.add(digest)
-                    np.add.at(counts, _slots(shingles), 1)
+                    np.add.at(counts, _slots(shingles), np.uint32(1))
             yield pa.RecordBatch.from_pylist(rows, _INFO)
         yield pa.RecordBatch.from_pylist(bit_filters.segments(counts.view(np.uint8)), _INFO)
 
@@ -143,14 +106,13 @@ def _add_counts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _prefixes(shared, rule: Similarity, length):
     """The rarest shingles of each text with their places in the order, as many as ``length`` gives for its size."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, counts = Shingler(rule.words), shared.value
+        counts = shared.value
         for batch in batches:
             parts = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = shingler.shingles(shingler.words(text.as_py()))
+            for doc_id, (_, shingles) in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), rule.words)):
                 size = len(shingles)
                 if size:
-                    first = shingles[np.lexsort((shingles, counts[_slots(shingles)]))][:length(size)]
+                    first = shingles[np.argsort(counts[_slots(shingles)], kind="stable")[:length(size)]]
                     parts.append((first.view(np.int64), np.full(len(first), doc_id), np.full(len(first), size),
                                   np.arange(len(first))))
             if parts:
@@ -227,11 +189,11 @@ def suffix_filter(pairs: DataFrame, info: DataFrame, rule: Similarity) -> DataFr
 def _compare(rule: Similarity):
     """Compares the members of each sorted (leader, part) with the leader, which comes first."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, at, leader = Shingler(rule.words), None, None
+        at, leader = None, None
         for batch in batches:
             links = []
-            for a, part, b, text in zip(*[c.to_pylist() for c in batch.columns[:3]], batch.column(3)):
-                shingles = shingler.shingles(shingler.words(text.as_py()))
+            for a, part, b, (_, shingles) in zip(
+                    *[c.to_pylist() for c in batch.columns[:3]], shingle_sets(batch.column(3), rule.words)):
                 if (a, part) != at:
                     at, leader = (a, part), shingles
                 elif a != b:
@@ -285,9 +247,7 @@ def with_company(postings: DataFrame, rule: Similarity) -> DataFrame:
 
 def _shingle_sets(rule: Similarity):
     def sets(texts: pa.Array) -> pa.Array:
-        shingler = Shingler(rule.words)
-        return pa.array([shingler.shingles(shingler.words(text.as_py())).view(np.int64) for text in texts],
-                        pa.list_(pa.int64()))
+        return pa.array([shingles.view(np.int64) for _, shingles in shingle_sets(texts, rule.words)], pa.list_(pa.int64()))
 
     return F.arrow_udf(sets, "array<long>").asNondeterministic()
 
