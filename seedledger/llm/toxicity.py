@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedledger.llm.key_filter import may_hold
 from seedledger.llm.storage import stored
 
 # Most labelled documents that the weights are learned from.
@@ -83,11 +84,11 @@ def beginnings(word: bytes) -> set[bytes]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often beginnings occur, each word once a document: in all, toxic and other
-    labelled documents."""
+    labelled documents.  The row without a ``start`` is the sum of all."""
     words = {None: Counter(), 1: Counter(), 0: Counter()}
 
     def flush() -> pa.RecordBatch:
-        sums: dict[bytes, list[int]] = {}
+        sums: dict[bytes | None, list[int]] = {}
         for label, place in ((None, 0), (1, 1), (0, 2)):
             for word, n in words[label].items():
                 for start in beginnings(word):
@@ -96,7 +97,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if place:
                         row[place] += n
             words[label].clear()
-        columns = list(zip(*sums.values())) or [(), (), ()]
+        sums[None] = [sum(column) for column in zip([0, 0, 0], *sums.values())]
+        columns = zip(*sums.values())
         return pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.binary()), *[pa.array(c, pa.int64()) for c in columns]],
             ["start", "n_all", "n_toxic", "n_other"])
@@ -109,6 +111,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    """The counts of each beginning that more than one toxic document has, and the row of sums."""
+    sums = counts.groupBy("start").agg(*[F.sum(c).alias(c) for c in ("n_all", "n_toxic", "n_other")])
+    return stored(sums.where("start is null or n_toxic > 1"))
+
+
+def add_counts(known: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``known`` counts raised by those of more ``docs``.
+
+    Most words are rare.  A filter of the known beginnings spares all others the shuffle.
+    """
+    wanted = may_hold(known.where("start is not null").select(F.xxhash64("start")))
+    more = docs.mapInArrow(_count_words, COUNTS).where(F.col("start").isNull() | wanted(F.xxhash64("start")))
+    return _summed(known.unionByName(more))
+
+
 def sample_labels(labels: DataFrame, most: int) -> DataFrame:
     """``id`` and ``toxic`` (0 or 1) of about ``most`` labelled documents at most,
     chosen by a hash of their id.  Of repeated ids the toxic label wins."""
@@ -123,26 +141,29 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     (``doc_id``, ``toxic``).
 
     Labels are used up to a bounded sample, which is broadcast; word counts cover
-    all documents.  Only words whose log-odds are significant reach the driver, and
-    the labelled sample bounds how many can be.
+    all documents.  Toxic documents are counted first, then other labelled ones and then
+    the rest, each for the words that can still be significant.  Only those that are reach
+    the driver, and the labelled sample bounds how many can be.
     """
     sample = F.broadcast(sample_labels(labels, max_labelled))
     marked = docs.join(sample, F.col("doc_id") == F.col("id"), "left").select(
         F.col("text").cast("binary").alias("text"), "toxic")
-    counts = marked.mapInArrow(_count_words, COUNTS).groupBy("start").agg(
-        *[F.sum(c).alias(c) for c in ("n_all", "n_toxic", "n_other")])
-    counts = stored(counts)
-    n_all, n_toxic, n_other = [n or 0 for n in counts.agg(F.sum("n_all"), F.sum("n_toxic"), F.sum("n_other")).first()]
-    weight_of_prior = max(1.0, PRIOR_SHARE * (n_toxic + n_other))
-    prior = F.col("n_all") * (weight_of_prior / max(n_all, 1))
-    toxic, other = F.col("n_toxic") + prior, F.col("n_other") + prior
-    weight = F.log(toxic / (n_toxic + weight_of_prior)) - F.log(other / (n_other + weight_of_prior))
+    labelled = add_counts(_summed(marked.where("toxic = 1").mapInArrow(_count_words, COUNTS)), marked.where("toxic = 0"))
+    sums = F.col("start").isNull()
+    n_toxic, n_other = [n or 0 for n in labelled.where(sums).agg(F.sum("n_toxic"), F.sum("n_other")).first()]
     # Expected counts if labels had nothing to do with the word.
     both = (F.col("n_toxic") + F.col("n_other")) / max(n_toxic + n_other, 1)
     ratio = 2 * (F.col("n_toxic") * F.log(F.col("n_toxic") / (both * max(n_toxic, 1)))
                  + F.coalesce(F.col("n_other") * F.log(F.nullif("n_other", F.lit(0)) / (both * max(n_other, 1))), F.lit(0.0)))
-    found = (counts.where("n_toxic > 1").withColumn("weight", weight)
-             .where((F.col("weight") >= MIN_WEIGHT) & (ratio >= MIN_DEVIATION ** 2))
+    telling = stored(labelled.where(F.when(sums, True).otherwise(ratio >= MIN_DEVIATION ** 2)))
+
+    counts = add_counts(telling, marked.where("toxic is null"))
+    n_all = counts.where(sums).agg(F.sum("n_all")).first()[0] or 0
+    weight_of_prior = max(1.0, PRIOR_SHARE * (n_toxic + n_other))
+    prior = F.col("n_all") * (weight_of_prior / max(n_all, 1))
+    toxic, other = F.col("n_toxic") + prior, F.col("n_other") + prior
+    weight = F.log(toxic / (n_toxic + weight_of_prior)) - F.log(other / (n_other + weight_of_prior))
+    found = (counts.where(~sums).withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
              .select("start", "weight", (other / (n_other + weight_of_prior)).alias("share")).collect())
     weights = {bytes(r.start): r.weight for r in found}
     model = ToxicityModel(weights, _scale(weights, {bytes(r.start): r.share for r in found}))
